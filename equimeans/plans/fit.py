@@ -1,10 +1,11 @@
 """Iterative fitting of many centre sets at once: standard Lloyd and fair Lloyd.
 
 Each round is one pass over the persisted points that assigns and summarises
-the points of every active model together, then one small Spark query that
-computes the new centres. New centres (K x D values per model) are collected,
-so the plan of the next round starts again from the persisted points and
-lineage never grows.
+the points of every active model together. Tasks pre-aggregate, Spark finishes
+the aggregation, and the model-sized summary (at most K rows per model and
+label) is collected: the update formulas then give the new centres, which the
+next round broadcasts. The plan of every round starts again from the persisted
+points, so lineage never grows.
 
 Every finished round is written to the shared checkpoint folder. A run that is
 stopped and started again with the same inputs resumes after the last finished
@@ -23,10 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from equimeans.functions.kernels import Model, ModelBook
-from equimeans.operators.assign import book_from_rows, centres_frame, cluster_stats
-from equimeans.operators.stats import fair_objective
-from equimeans.operators.update import fair_center_update, lloyd_center_update
-from equimeans.workspace import work_dir
+from equimeans.operators.assign import book_from_rows, cluster_stats
+from equimeans.operators.local_update import fair_step, lloyd_step, objectives, summarise
+from equimeans.workspace import remove_path, work_dir
 
 FAIR = "fair"
 STANDARD = "standard"
@@ -83,8 +83,9 @@ def _save_round(spark: SparkSession, base: str, t: int, book: ModelBook, rounds:
     ]
     schema = "model_id bigint, set_id bigint, cluster int, center array<double>, rounds int, stopped boolean"
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{base}/centres/round={t:05d}")
-    trace_schema = "model_id bigint, iteration int, phi_ab double, gamma double, f_a double, f_b double"
-    spark.createDataFrame(trace, trace_schema).coalesce(1).write.mode("overwrite").parquet(f"{base}/trace/round={t:05d}")
+    if trace:
+        trace_schema = "model_id bigint, iteration int, phi_ab double, gamma double, f_a double, f_b double"
+        spark.createDataFrame(trace, trace_schema).coalesce(1).write.mode("overwrite").parquet(f"{base}/trace/round={t:05d}")
 
 
 def _load_latest(spark: SparkSession, base: str):
@@ -99,7 +100,10 @@ def _load_latest(spark: SparkSession, base: str):
     book = book_from_rows((r.model_id, r.set_id, r.cluster, r.center) for r in rows)
     rounds = {r.model_id: r.rounds for r in rows}
     stopped = {r.model_id for r in rows if r.stopped}
-    trace_rows = spark.read.parquet(f"{base}/trace/round={latest:05d}").collect()
+    try:
+        trace_rows = spark.read.parquet(f"{base}/trace/round={latest:05d}").collect()
+    except AnalysisException:
+        trace_rows = []
     trace = [(r.model_id, r.iteration, r.phi_ab, r.gamma, r.f_a, r.f_b) for r in trace_rows]
     return int(latest), book, rounds, stopped, trace
 
@@ -107,7 +111,7 @@ def _load_latest(spark: SparkSession, base: str):
 def fit_lloyd(
     points: DataFrame,
     start: ModelBook,
-    rule: str,
+    rule: str | dict[int, str],
     max_iter: int | dict[int, int],
     tol: float = 1e-4,
     exact: bool = True,
@@ -119,28 +123,32 @@ def fit_lloyd(
     ``rule='fair'`` runs exactly ``max_iter`` rounds of assignment and fair
     update. ``rule='standard'`` runs at most ``max_iter`` Lloyd rounds and stops
     a model after a round in which no centre moved more than ``tol``.
-    ``max_iter`` may differ per model. With ``record=True`` the outcome's trace
+    ``rule`` and ``max_iter`` may differ per model; models of both rules share
+    the passes over the points. With ``record=True`` the outcome's trace
     has, per model and round t = 0..M, the fair objective over A and B of the
     centres after t updates and the search's gamma, f_a and f_b of update t.
 
     ``source`` names the input for resuming; without it, rounds are not saved.
     """
-    if rule not in (FAIR, STANDARD):
-        raise ValueError(f"unknown rule {rule!r}")
     spark = points.sparkSession
     models = _models(start)
+    rules = {mid: (rule if isinstance(rule, str) else rule[mid]) for mid in models}
+    if any(r not in (FAIR, STANDARD) for r in rules.values()):
+        raise ValueError(f"unknown rule in {sorted(set(rules.values()))}")
     limits = {mid: (max_iter if isinstance(max_iter, int) else int(max_iter.get(mid, 0))) for mid in models}
     if any(v < 0 for v in limits.values()):
         raise ValueError("max_iter must not be negative")
     book, rounds, stopped, trace, first = start, {mid: 0 for mid in models}, set(), [], 0
     base = None
     if source is not None:
-        base = f"{work_dir(spark)}/equimeans/fits/{_run_key(start, rule, limits, tol, exact, source)}"
+        key = _run_key(start, json.dumps(sorted(rules.items())), limits, tol, exact, f"{source}|{record}")
+        base = f"{work_dir(spark)}/equimeans/fits/{key}"
         resumed = _load_latest(spark, base)
         if resumed is not None:
             first, book, rounds, stopped, trace = resumed
             first += 1
 
+    written: list[int] = []
     t = first
     while True:
         active = {mid for mid in models if rounds[mid] < limits[mid] and mid not in stopped}
@@ -151,62 +159,52 @@ def fit_lloyd(
         if not wanted:
             break
         current = _sub_book(book, wanted)
-        stats = cluster_stats(points, current, exact).persist()
-        try:
-            round_trace = []
-            shifts: dict[int, float] = {}
-            searched: dict = {}
-            if record:
-                phis = {r.model_id: r.phi_ab for r in fair_objective(stats).collect()}
-            updates: dict[int, list] = {}
-            if active:
-                frame = centres_frame(spark, _sub_book(book, active))
-                live = stats.where(F.col("model_id").isin(sorted(active)))
-                if rule == FAIR:
-                    new, search = fair_center_update(live, frame)
-                    for r in new.collect():
-                        updates.setdefault(r.model_id, []).append((r.cluster, r.center))
-                    searched = {r.model_id: r for r in search.collect()} if record else {}
-                else:
-                    new = lloyd_center_update(live, frame)
-                    for r in new.collect():
-                        updates.setdefault(r.model_id, []).append((r.cluster, r.center))
-                        shifts[r.model_id] = max(shifts.get(r.model_id, 0.0), r.shift)
-            if record:
-                for mid in sorted(scored):
-                    round_trace.append((mid, t, phis.get(mid), None, None, None))
-                for mid in sorted(active):
-                    s = searched.get(mid)
+        summary = summarise(cluster_stats(points, current, exact).collect())
+        round_trace = []
+        shifts: dict[int, float] = {}
+        updates: dict[int, Model] = {}
+        for mid in sorted(wanted):
+            model_summary = summary.get(mid, {})
+            if mid in scored:
+                round_trace.append((mid, t, objectives(model_summary)[1], None, None, None))
+            if mid not in active:
+                continue
+            model = models_now(book)[mid]
+            if rules[mid] == FAIR:
+                moved, found = fair_step(model, model_summary)
+                if record:
                     round_trace.append(
-                        (mid, t + 1, None, s.gamma if s else None, s.f_a if s else None, s.f_b if s else None)
+                        (mid, t + 1, None, *((found.gamma, found.f_a, found.f_b) if found else (None, None, None)))
                     )
-        finally:
-            stats.unpersist()
+            else:
+                moved, shifts[mid] = lloyd_step(model, model_summary)
+            updates[mid] = moved
 
         book = _apply(book, updates)
         for mid in active:
             rounds[mid] += 1
-            if rule == STANDARD and shifts.get(mid, 0.0) <= tol:
+            if rules[mid] == STANDARD and shifts.get(mid, 0.0) <= tol:
                 stopped.add(mid)
         trace = _merge_trace(trace, round_trace)
         if base is not None:
             _save_round(spark, base, t, book, rounds, stopped, trace)
+            written.append(t)
         t += 1
+    for done in written:
+        remove_path(spark, f"{base}/centres/round={done:05d}")
+        remove_path(spark, f"{base}/trace/round={done:05d}")
     return FitOutcome(book=book, rounds=rounds, trace=sorted(trace, key=lambda r: (r[0], r[1])))
 
 
-def _apply(book: ModelBook, updates: dict[int, list]) -> ModelBook:
+def models_now(book: ModelBook) -> dict[int, Model]:
+    return {m.model_id: m for ms in book.by_set.values() for m in ms}
+
+
+def _apply(book: ModelBook, updates: dict[int, Model]) -> ModelBook:
     out = ModelBook()
     for s, ms in book.by_set.items():
         for m in ms:
-            if m.model_id in updates:
-                rows = sorted(updates[m.model_id], key=lambda u: u[0])
-                m = Model(
-                    model_id=m.model_id,
-                    clusters=np.array([r[0] for r in rows], dtype=np.int32),
-                    centers=np.array([r[1] for r in rows], dtype=np.float64),
-                )
-            out.add(s, m)
+            out.add(s, updates.get(m.model_id, m))
     return out
 
 

@@ -46,3 +46,11 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> int:
     if n > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; refusing to broadcast it")
     return n
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
