@@ -35,7 +35,8 @@ def store_by_centre_set(df: DataFrame, name: str, ids: list[int]) -> DataFrame:
         .partitionBy("center_set_id")
         .parquet(path)
     )
-    return spark.read.parquet(path).where(F.col("center_set_id").isin(ids))
+    stored = spark.read.parquet(path).withColumn("center_set_id", F.col("center_set_id").cast("bigint"))
+    return stored.where(F.col("center_set_id").isin(ids))
 
 
 def fit_centre_sets(dep: Deployment, rule: str, record: bool = False, rounds: int = FIT_ROUNDS) -> FitOutcome:
