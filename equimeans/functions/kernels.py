@@ -145,13 +145,18 @@ def assign_batches(batches, book: ModelBook, passthrough: list[str], exact: bool
                 )
 
 
-STATS_FIELDS = ["model_id", "cluster", "grp", "n", "vec_sum", "shift_sum", "sq_sum"]
+LONG_FIELDS = ["model_id", "cluster", "grp", "j", "a", "b"]
 
 
 def partial_stats_batches(batches, book: ModelBook, exact: bool):
-    """Map-side combine: per batch and (model, cluster, label) the count, the
-    element-wise sum of points, the sum of (point - centre) and the sum of
-    squared distances to the centre."""
+    """Map-side combine of the cluster statistics, one batch at a time.
+
+    Per (model, cluster, label) it emits one row with ``j = -1`` holding the
+    count (``a``) and the sum of squared distances to the centre (``b``), and
+    per coordinate ``j`` one row with the sum of the points (``a``) and the
+    sum of point minus centre (``b``). The long layout lets Spark finish the
+    aggregation with a single hash aggregate, whatever the dimension.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -172,23 +177,24 @@ def partial_stats_batches(batches, book: ModelBook, exact: bool):
                 size = k * n_labels
                 counts = np.bincount(key, minlength=size)
                 present = np.nonzero(counts)[0]
-                q = np.bincount(key, weights=d, minlength=size)[present]
+                p = len(present)
+                a = np.empty((dim + 1, p))
+                b = np.empty((dim + 1, p))
+                a[0] = counts[present]
+                b[0] = np.bincount(key, weights=d, minlength=size)[present]
                 shifted = pts - m.centers[i]
-                vec = np.empty((len(present), dim))
-                sft = np.empty((len(present), dim))
                 for j in range(dim):
-                    vec[:, j] = np.bincount(key, weights=pts[:, j], minlength=size)[present]
-                    sft[:, j] = np.bincount(key, weights=shifted[:, j], minlength=size)[present]
-                offsets = pa.array(np.arange(len(present) + 1, dtype=np.int32) * dim)
+                    a[j + 1] = np.bincount(key, weights=pts[:, j], minlength=size)[present]
+                    b[j + 1] = np.bincount(key, weights=shifted[:, j], minlength=size)[present]
+                reps = dim + 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.full(len(present), m.model_id, dtype=np.int64)),
-                        pa.array(m.clusters[present // n_labels].astype(np.int32)),
-                        labels.take(pa.array(present % n_labels)),
-                        pa.array(counts[present].astype(np.int64)),
-                        pa.ListArray.from_arrays(offsets, pa.array(vec.ravel())),
-                        pa.ListArray.from_arrays(offsets, pa.array(sft.ravel())),
-                        pa.array(q),
+                        pa.array(np.full(p * reps, m.model_id, dtype=np.int64)),
+                        pa.array(np.tile(m.clusters[present // n_labels].astype(np.int32), reps)),
+                        labels.take(pa.array(np.tile(present % n_labels, reps))),
+                        pa.array(np.repeat(np.arange(-1, dim, dtype=np.int32), p)),
+                        pa.array(a.ravel()),
+                        pa.array(b.ravel()),
                     ],
-                    names=STATS_FIELDS,
+                    names=LONG_FIELDS,
                 )

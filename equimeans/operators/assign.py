@@ -22,15 +22,14 @@ from equimeans.sources.points import is_finite
 # Upper bound on centre coordinates shipped to tasks (8 bytes each: 400 MB).
 MAX_CENTRE_VALUES = 50_000_000
 
-STATS_SCHEMA = T.StructType(
+LONG_SCHEMA = T.StructType(
     [
         T.StructField("model_id", T.LongType()),
         T.StructField("cluster", T.IntegerType()),
         T.StructField("grp", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("vec_sum", T.ArrayType(T.DoubleType())),
-        T.StructField("shift_sum", T.ArrayType(T.DoubleType())),
-        T.StructField("sq_sum", T.DoubleType()),
+        T.StructField("j", T.IntegerType()),
+        T.StructField("a", T.DoubleType()),
+        T.StructField("b", T.DoubleType()),
     ]
 )
 
@@ -154,16 +153,15 @@ def _sum_vectors(df: DataFrame, keys: list[str], vectors: list[str], scalars: li
     )
 
 
-def cluster_stats(points: DataFrame, book: ModelBook, exact: bool = True) -> DataFrame:
-    """Per model, cluster and exact label: ``n``, ``vec_sum`` (sum of points),
-    ``shift_sum`` (sum of point minus centre) and ``sq_sum`` (sum of squared
-    distances to the centre).
+def long_stats(points: DataFrame, book: ModelBook, exact: bool = True) -> DataFrame:
+    """Cluster statistics in long form: ``model_id, cluster, grp, j, a, b``.
 
-    One pass over the points: tasks assign and pre-aggregate their batches, so
-    the shuffle carries at most one row per batch and key. Everything the
-    clustering needs follows from these sums: means, the scatter around each
-    group mean (``sq_sum - |shift_sum|^2 / n``, which is stable because it is
-    taken around the nearby centre), group costs and the fair objective.
+    Row ``j = -1`` has the count (``a``) and the sum of squared distances to
+    the centre (``b``); row ``j >= 0`` has coordinate j's sum over the points
+    (``a``) and over point minus centre (``b``). One pass over the points:
+    tasks assign and pre-aggregate their batches, and a single hash aggregate
+    finishes, so the shuffle carries at most one row per batch, key and
+    coordinate. The result is model-sized.
     """
     spark = points.sparkSession
     ship_package(spark)
@@ -173,19 +171,34 @@ def cluster_stats(points: DataFrame, book: ModelBook, exact: bool = True) -> Dat
     def run(batches):
         yield from partial_stats_batches(batches, handle.value, exact)
 
-    partial = src.mapInArrow(run, STATS_SCHEMA)
-    return _sum_vectors(
-        partial,
-        ["model_id", "cluster", "grp"],
-        ["vec_sum", "shift_sum"],
-        ["n", "sq_sum"],
-    ).select(
+    partial = src.mapInArrow(run, LONG_SCHEMA)
+    return partial.groupBy("model_id", "cluster", "grp", "j").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+
+
+def cluster_stats(points: DataFrame, book: ModelBook, exact: bool = True) -> DataFrame:
+    """Per model, cluster and exact label: ``n``, ``vec_sum`` (sum of points),
+    ``shift_sum`` (sum of point minus centre) and ``sq_sum`` (sum of squared
+    distances to the centre).
+
+    Everything the clustering needs follows from these sums: means, the
+    scatter around each group mean (``sq_sum - |shift_sum|^2 / n``, stable
+    because it is taken around the nearby centre), group costs and the fair
+    objective.
+    """
+    long = long_stats(points, book, exact)
+    parts = F.array_sort(F.collect_list(F.when(F.col("j") >= 0, F.struct("j", "a", "b"))))
+    wide = long.groupBy("model_id", "cluster", "grp").agg(
+        F.max(F.when(F.col("j") == -1, F.col("a"))).cast("bigint").alias("n"),
+        F.max(F.when(F.col("j") == -1, F.col("b"))).alias("sq_sum"),
+        parts.alias("parts"),
+    )
+    return wide.select(
         "model_id",
         "cluster",
         "grp",
-        F.col("n").cast("bigint").alias("n"),
-        "vec_sum",
-        "shift_sum",
+        "n",
+        F.col("parts.a").alias("vec_sum"),
+        F.col("parts.b").alias("shift_sum"),
         "sq_sum",
     )
 

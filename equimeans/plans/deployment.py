@@ -77,12 +77,15 @@ class Deployment:
 
         Input with fewer partitions than the cluster's parallelism (or than
         ``num_partitions``) is spread round-robin first, so a large set read
-        from a few files still uses every core. The caller unpersists.
+        from a few files still uses every core. Within each partition rows are
+        sorted by set (no shuffle), so the nearest-centre tasks handle long
+        runs of one set at a time. The caller unpersists.
         """
         pts = self.valid.select("set_id", "features", "grp")
         target = num_partitions or self.spark.sparkContext.defaultParallelism
         if pts.rdd.getNumPartitions() < target:
             pts = pts.repartition(target)
-        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+        # Rows of one set next to each other: each Arrow batch then spans few sets.
+        pts = pts.sortWithinPartitions("set_id").persist(StorageLevel.MEMORY_AND_DISK)
         pts.count()
         return pts

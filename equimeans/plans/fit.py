@@ -21,12 +21,11 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from equimeans.functions.kernels import Model, ModelBook
-from equimeans.operators.assign import book_from_rows, cluster_stats
+from equimeans.operators.assign import long_stats
 from equimeans.operators.local_update import fair_step, lloyd_step, objectives, summarise
-from equimeans.workspace import remove_path, work_dir
+from equimeans.workspace import list_names, read_small_file, remove_path, work_dir, write_small_file
 
 FAIR = "fair"
 STANDARD = "standard"
@@ -75,37 +74,44 @@ def _run_key(book: ModelBook, rule: str, limits: dict[int, int], tol: float, exa
 
 
 def _save_round(spark: SparkSession, base: str, t: int, book: ModelBook, rounds: dict[int, int], stopped: set[int], trace: list[tuple]) -> None:
-    rows = [
-        (m.model_id, s, int(c), [float(v) for v in vec], rounds[m.model_id], m.model_id in stopped)
-        for s, ms in book.by_set.items()
-        for m in ms
-        for c, vec in zip(m.clusters, m.centers)
-    ]
-    schema = "model_id bigint, set_id bigint, cluster int, center array<double>, rounds int, stopped boolean"
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{base}/centres/round={t:05d}")
-    if trace:
-        trace_schema = "model_id bigint, iteration int, phi_ab double, gamma double, f_a double, f_b double"
-        spark.createDataFrame(trace, trace_schema).coalesce(1).write.mode("overwrite").parquet(f"{base}/trace/round={t:05d}")
+    """Record the state after round ``t`` as one small JSON file, written atomically."""
+    state = {
+        "round": t,
+        "models": [
+            {
+                "model_id": m.model_id,
+                "set_id": s,
+                "clusters": m.clusters.tolist(),
+                "centers": m.centers.tolist(),
+                "rounds": rounds[m.model_id],
+                "stopped": m.model_id in stopped,
+            }
+            for s, ms in book.by_set.items()
+            for m in ms
+        ],
+        "trace": [list(r) for r in trace],
+    }
+    write_small_file(spark, f"{base}/round-{t:05d}.json", json.dumps(state))
 
 
 def _load_latest(spark: SparkSession, base: str):
-    try:
-        saved = spark.read.parquet(f"{base}/centres")
-    except AnalysisException:
+    names = sorted(n for n in list_names(spark, base) if n.startswith("round-") and n.endswith(".json"))
+    if not names:
         return None
-    latest = saved.agg(F.max("round")).first()[0]
-    if latest is None:
-        return None
-    rows = saved.where(F.col("round") == latest).collect()
-    book = book_from_rows((r.model_id, r.set_id, r.cluster, r.center) for r in rows)
-    rounds = {r.model_id: r.rounds for r in rows}
-    stopped = {r.model_id for r in rows if r.stopped}
-    try:
-        trace_rows = spark.read.parquet(f"{base}/trace/round={latest:05d}").collect()
-    except AnalysisException:
-        trace_rows = []
-    trace = [(r.model_id, r.iteration, r.phi_ab, r.gamma, r.f_a, r.f_b) for r in trace_rows]
-    return int(latest), book, rounds, stopped, trace
+    state = json.loads(read_small_file(spark, f"{base}/{names[-1]}"))
+    book = ModelBook()
+    rounds: dict[int, int] = {}
+    stopped: set[int] = set()
+    for m in state["models"]:
+        book.add(
+            m["set_id"],
+            Model(m["model_id"], np.array(m["clusters"], dtype=np.int32), np.array(m["centers"], dtype=np.float64)),
+        )
+        rounds[m["model_id"]] = m["rounds"]
+        if m["stopped"]:
+            stopped.add(m["model_id"])
+    trace = [tuple(r) for r in state["trace"]]
+    return int(state["round"]), book, rounds, stopped, trace
 
 
 def fit_lloyd(
@@ -159,7 +165,7 @@ def fit_lloyd(
         if not wanted:
             break
         current = _sub_book(book, wanted)
-        summary = summarise(cluster_stats(points, current, exact).collect())
+        summary = summarise(long_stats(points, current, exact).collect())
         round_trace = []
         shifts: dict[int, float] = {}
         updates: dict[int, Model] = {}
@@ -191,8 +197,7 @@ def fit_lloyd(
             written.append(t)
         t += 1
     for done in written:
-        remove_path(spark, f"{base}/centres/round={done:05d}")
-        remove_path(spark, f"{base}/trace/round={done:05d}")
+        remove_path(spark, f"{base}/round-{done:05d}.json")
     return FitOutcome(book=book, rounds=rounds, trace=sorted(trace, key=lambda r: (r[0], r[1])))
 
 

@@ -48,9 +48,46 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> int:
     return n
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library wrote earlier in the same run, on any Hadoop file system."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder this library wrote earlier in the same run, on any Hadoop file system."""
+    hpath, fs = _fs(spark, path)
     fs.delete(hpath, True)
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file from the driver: to a temporary name, then renamed into place."""
+    hpath, fs = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    fs.delete(hpath, False)
+    fs.rename(tmp, hpath)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    hpath, fs = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        length = fs.getFileStatus(hpath).getLen()
+        buf = bytearray(length)
+        stream.readFully(0, buf)
+    finally:
+        stream.close()
+    return bytes(buf).decode("utf-8")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, or nothing when it does not exist."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
