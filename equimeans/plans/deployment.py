@@ -12,6 +12,7 @@ from equimeans.functions.kernels import ModelBook
 from equimeans.operators.assign import collect_book, usable_centres
 from equimeans.sources.points import set_dims, valid_points
 from equimeans.sources.tables import read_table
+from equimeans.workspace import files_fingerprint
 
 
 class Deployment:
@@ -58,6 +59,10 @@ class Deployment:
     def book(self) -> ModelBook:
         return collect_book(self.centre_models)
 
+    def fingerprint(self, *names: str) -> str:
+        """Identity of this folder's input files for the named tables."""
+        return "\n".join(files_fingerprint(self.spark, self.table(n)) for n in names)
+
     def model_sets(self) -> dict[int, int]:
         """Point set of each applicable centre set."""
         return {m.model_id: s for s, ms in self.book.by_set.items() for m in ms}

@@ -49,7 +49,7 @@ def fit_centre_sets(dep: Deployment, rule: str, record: bool = False, rounds: in
             rounds,
             STANDARD_TOL,
             record=record,
-            source=f"{dep.base_dir}|centre_sets|{rule}",
+            source=f"{dep.fingerprint('points', 'point_sets', 'center_sets')}|centre_sets|{rule}",
         )
     finally:
         points.unpersist()
@@ -146,7 +146,7 @@ def compare_clusterings(spark: SparkSession, base_dir: str) -> DataFrame:
     start, rules, origin = paired_start(dep.book)
     points = dep.fit_points()
     try:
-        out = fit_lloyd(points, start, rules, FIT_ROUNDS, STANDARD_TOL, source=f"{dep.base_dir}|compare")
+        out = fit_lloyd(points, start, rules, FIT_ROUNDS, STANDARD_TOL, source=f"{dep.fingerprint('points', 'point_sets', 'center_sets')}|compare")
         scores = score_pairs(points, out.book, origin)
         counts = {r.set_id: r for r in group_counts(points, "set_id").collect()}
     finally:

@@ -141,7 +141,8 @@ def compare_clusterings_text(spark: SparkSession, base_dir: str) -> DataFrame:
     try:
         counts = {r.set_id: r for r in group_counts(points, "set_id").collect()}
         start, rules, origin = paired_start(dep.book)
-        out = fit_lloyd(points, start, rules, FIT_ROUNDS, STANDARD_TOL, source=f"{dep.base_dir}|text_compare")
+        source = f"{dep.fingerprint('point_lines', 'point_sets', 'center_sets')}|text_compare"
+        out = fit_lloyd(points, start, rules, FIT_ROUNDS, STANDARD_TOL, source=source)
         scores = score_pairs(points, out.book, origin)
     finally:
         points.unpersist()

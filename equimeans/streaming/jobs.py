@@ -25,7 +25,6 @@ from equimeans.plans.deployment import Deployment
 from equimeans.shipping import ship_package
 from equimeans.sources.lines import parse_lines
 from equimeans.sources.points import valid_points
-from equimeans.sources.tables import read_table
 from equimeans.streaming.sinks import latest_rows, read_log, upsert_log, write_batch
 from equimeans.workspace import output_path, work_dir
 
@@ -50,11 +49,13 @@ def _paths(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Stream the files of one stored table as they land in ``base_dir``."""
-    schema = read_table(spark, base_dir, name).schema
+    """Stream the files of one table as they land in ``base_dir``: ``<name>.parquet``
+    and any ``<name>-<part>.parquet`` delivered later."""
+    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(base_dir).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(base_dir)
     )

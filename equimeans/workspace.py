@@ -77,12 +77,9 @@ def read_small_file(spark: SparkSession, path: str) -> str:
     hpath, fs = _fs(spark, path)
     stream = fs.open(hpath)
     try:
-        length = fs.getFileStatus(hpath).getLen()
-        buf = bytearray(length)
-        stream.readFully(0, buf)
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-    return bytes(buf).decode("utf-8")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -91,3 +88,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def files_fingerprint(spark: SparkSession, df: DataFrame) -> str:
+    """Identity of the files behind a scan: paths, sizes and modification times.
+
+    Used to key resumable work, so that a changed input is never resumed from
+    state computed on the old one.
+    """
+    parts = []
+    for name in sorted(df.inputFiles()):
+        hpath, fs = _fs(spark, name)
+        st = fs.getFileStatus(hpath)
+        parts.append(f"{name}|{st.getLen()}|{st.getModificationTime()}")
+    return "\n".join(parts)

@@ -21,6 +21,7 @@ def spark():
     )
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="equimeans-test-"))
+    session.conf.set("equimeans.output.dir", tempfile.mkdtemp(prefix="equimeans-test-out-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
