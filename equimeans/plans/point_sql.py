@@ -265,3 +265,38 @@ moved AS (
 SELECT c.center_set_id, c.cluster, coalesce(m.center, c.center) AS center
 FROM center_sets c LEFT JOIN moved m USING (center_set_id, cluster)"""
 )
+
+VALIDATE_CENTER_SETS_SQL = """
+WITH c AS (SELECT c.*, s.dim FROM center_sets c LEFT JOIN point_sets s ON c.set_id = s.set_id),
+dups AS (
+  SELECT a.center_set_id, count(DISTINCT a.cluster) AS duplicates
+  FROM c a JOIN c b ON a.center_set_id = b.center_set_id AND a.center = b.center AND b.cluster < a.cluster
+  GROUP BY ALL
+)
+SELECT c.center_set_id, min(set_id) AS set_id, count(*)::INT AS k,
+  bool_and(coalesce(dim IS NOT NULL AND center IS NOT NULL AND len(center) = dim
+    AND list_bool_and(list_transform(center, lambda x: x IS NOT NULL AND isfinite(x))), false)) AS dim_ok,
+  min(cluster) = 0 AND max(cluster) = count(*) - 1 AND count(DISTINCT cluster) = count(*)
+    AND count(cluster) = count(*) AS contiguous,
+  coalesce(any_value(d.duplicates), 0)::INT AS duplicates
+FROM c LEFT JOIN dups d USING (center_set_id)
+GROUP BY c.center_set_id"""
+
+VALIDATE_FIT_REQUESTS_SQL = """
+WITH per_id AS (
+  SELECT request_id, count(DISTINCT (set_id, center_set_id, k, max_iter, num_partitions, random_state,
+                                     requested_by, requested_at)) AS variants,
+         any_value(set_id) AS set_id, any_value(center_set_id) AS center_set_id, any_value(k) AS k,
+         any_value(max_iter) AS max_iter, any_value(num_partitions) AS num_partitions
+  FROM fit_requests GROUP BY request_id
+),
+cs AS (SELECT center_set_id, min(set_id) AS lo, max(set_id) AS hi, count(*) AS size FROM center_sets GROUP BY ALL)
+SELECT p.request_id,
+  CASE WHEN variants > 1 THEN 'conflicting_rows'
+       WHEN p.set_id NOT IN (SELECT set_id FROM point_sets) THEN 'unknown_set'
+       WHEN k < 1 OR max_iter < 0 OR num_partitions < 1 THEN 'invalid_parameters'
+       WHEN p.center_set_id IS NOT NULL AND cs.center_set_id IS NULL THEN 'unknown_center_set'
+       WHEN p.center_set_id IS NOT NULL AND (cs.lo <> p.set_id OR cs.hi <> p.set_id OR cs.size <> k)
+         THEN 'center_set_mismatch'
+       ELSE 'ok' END AS status
+FROM per_id p LEFT JOIN cs ON p.center_set_id = cs.center_set_id"""

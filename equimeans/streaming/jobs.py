@@ -186,7 +186,13 @@ def take_first_copy(key, batches, state):
 
 
 def _ingest_stream(spark: SparkSession, base_dir: str) -> tuple[str, str, str]:
-    """Run the line ingestion stream; returns the points, quarantine and counts folders."""
+    """Run the line ingestion stream; returns the points, quarantine and counts folders.
+
+    Deliveries land in arrival order; a file may land up to ``REDELIVERY_WINDOW``
+    behind the latest arrival seen and is still taken. Each file position is
+    remembered in the state store for that window, so redeliveries within it
+    are ignored and the state does not grow without bound.
+    """
     dep = Deployment(spark, base_dir)
     ship_package(spark)
     parsed = parse_lines(table_stream(spark, base_dir, "point_lines"), dep.point_sets)
