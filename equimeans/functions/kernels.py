@@ -70,35 +70,48 @@ def row_sq_dist(points: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return out
 
 
+# Relative margin that covers the rounding error of the matrix-product ranking.
+_RANK_MARGIN = 1e-9
+
+
 def nearest(points: np.ndarray, centers: np.ndarray, exact: bool = True):
     """Index of the nearest centre (lowest on ties) and the squared distance.
 
-    ``exact=False`` ranks centres with one matrix product around the centres'
-    mean; the chosen centre's distance is then recomputed directly, so only a
-    near-tie within rounding error can resolve differently.
+    Centres are ranked with one matrix product around the centres' mean. With
+    ``exact=True`` every centre whose ranked distance is within a margin far
+    above rounding error of the best is re-scored by directly summed squared
+    differences, so the answer is the exact nearest centre and identical
+    centres tie exactly. With ``exact=False`` the ranking decides, so only a
+    near-tie within rounding error can resolve either way. The returned
+    distance is always computed directly.
     """
     n, k = points.shape[0], centers.shape[0]
     idx = np.empty(n, dtype=np.int64)
     dist = np.empty(n, dtype=np.float64)
+    if n == 0:
+        return idx, dist
     step = max(1, _MAX_CELLS // max(1, k))
-    if not exact:
-        origin = centers.mean(axis=0)
-        cc = centers - origin
-        c_norm = np.einsum("ij,ij->i", cc, cc)
+    origin = centers.mean(axis=0)
+    cc = centers - origin
+    c_norm = np.einsum("ij,ij->i", cc, cc)
     for lo in range(0, n, step):
         hi = min(n, lo + step)
         block = points[lo:hi]
+        pc = block - origin
+        ranked = c_norm[None, :] - 2.0 * (pc @ cc.T)
+        best = ranked.argmin(axis=1)
         if exact:
-            d = exact_sq_dists(block, centers)
-            i = d.argmin(axis=1)
-            idx[lo:hi] = i
-            dist[lo:hi] = d[np.arange(hi - lo), i]
-        else:
-            pc = block - origin
-            d = c_norm[None, :] - 2.0 * (pc @ cc.T)
-            i = d.argmin(axis=1)
-            idx[lo:hi] = i
-            dist[lo:hi] = row_sq_dist(block, centers[i])
+            p_norm = np.einsum("ij,ij->i", pc, pc)
+            margin = _RANK_MARGIN * (p_norm + c_norm.max() + 1.0)
+            low = ranked[np.arange(hi - lo), best]
+            close = ranked <= (low + margin)[:, None]
+            crowded = np.nonzero(close.sum(axis=1) > 1)[0]
+            if len(crowded):
+                exact_d = exact_sq_dists(block[crowded], centers)
+                exact_d[~close[crowded]] = np.inf
+                best[crowded] = exact_d.argmin(axis=1)
+        idx[lo:hi] = best
+        dist[lo:hi] = row_sq_dist(block, centers[best])
     return idx, dist
 
 

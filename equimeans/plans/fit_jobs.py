@@ -164,3 +164,51 @@ def compare_clusterings(spark: SparkSession, base_dir: str) -> DataFrame:
     report = spark.createDataFrame(rows, schema)
     stored = store_by_centre_set(report, "compare_clusterings", _ids(dep))
     return stored.select(*report.columns)
+
+
+# Partition counts timed by the scaling job, as in runs on 2 to 16 executors.
+SCALING_PARTITIONS = (2, 4, 8, 16)
+
+
+def benchmark_fit_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wall-clock time of the standard fit, the fair fit and both objectives at
+    several partition counts, over every stored centre set at once.
+
+    Each partition count gets its own persisted copy of the valid points; the
+    fits start from the stored centres (ten rounds) and the objectives score
+    the fitted centres. Rows: ``partitions, step, millis, centre_sets, points,
+    worst_phi`` (the largest fair objective over the centre sets, for the
+    objective steps).
+    """
+    import time
+
+    dep = Deployment(spark, base_dir)
+    book = dep.book
+    rows = []
+    for parts in SCALING_PARTITIONS:
+        points = (
+            dep.valid.select("set_id", "features", "grp")
+            .repartition(parts)
+            .sortWithinPartitions("set_id")
+            .persist()
+        )
+        n = points.count()
+        try:
+            timed = {}
+            start = time.perf_counter()
+            standard = fit_lloyd(points, book, STANDARD, FIT_ROUNDS, STANDARD_TOL)
+            timed["standard_fit"] = (time.perf_counter() - start, None)
+            start = time.perf_counter()
+            fair = fit_lloyd(points, book, FAIR, FIT_ROUNDS)
+            timed["fair_fit"] = (time.perf_counter() - start, None)
+            for step, fitted in (("standard_objective", standard), ("fair_objective", fair)):
+                start = time.perf_counter()
+                phis = [r.phi for r in fair_objective(cluster_stats(points, fitted.book)).collect()]
+                timed[step] = (time.perf_counter() - start, max(phis) if phis else None)
+        finally:
+            points.unpersist()
+        models = sum(len(ms) for ms in book.by_set.values())
+        for step, (secs, phi) in timed.items():
+            rows.append((parts, step, int(secs * 1000), models, n, phi))
+    schema = "partitions int, step string, millis bigint, centre_sets int, points bigint, worst_phi double"
+    return spark.createDataFrame(rows, schema)
