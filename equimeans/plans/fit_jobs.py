@@ -7,6 +7,8 @@ partitioned by centre set; a rerun replaces the partitions it produces.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,8 +182,6 @@ def benchmark_fit_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
     worst_phi`` (the largest fair objective over the centre sets, for the
     objective steps).
     """
-    import time
-
     dep = Deployment(spark, base_dir)
     book = dep.book
     rows = []

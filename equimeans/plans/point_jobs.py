@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from equimeans.operators import counts
 from equimeans.plans.deployment import Deployment
-from equimeans.sources.points import stored_valid_points, validate_points as point_verdicts
+from equimeans.sources.points import point_reason, stored_valid_points
+from equimeans.sources.points import validate_points as point_verdicts
 from equimeans.workspace import output_path
 
 # Partitions for the points kept for repeated clustering passes.
@@ -24,8 +25,6 @@ def validate_points(spark: SparkSession, base_dir: str) -> DataFrame:
     table with their reason, replacing the previous quarantine."""
     dep = Deployment(spark, base_dir)
     verdicts = dep.points.join(dep.dims, "set_id", "left")
-    from equimeans.sources.points import point_reason
-
     with_reason = verdicts.withColumn("reason", point_reason(F.col("features"), F.col("grp"), F.col("dim"))).drop("dim")
     (
         with_reason.where(F.col("reason") != "valid")
