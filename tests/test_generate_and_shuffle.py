@@ -102,3 +102,27 @@ def test_permutation_positions(spark):
         return sorted(((r.set_id, r.point_id, r.x), r.pos) for r in result if (r.set_id, r.point_id, r.x) != (1, 3, 3.0))
 
     assert placed(out) == placed(again)
+
+
+def test_generated_text_reads_back(spark, tmp_path):
+    from equimeans.plans import data_jobs
+    from equimeans.sources.text import read_points
+    from equimeans.workspace import output_path
+
+    folder = tmp_path / "deployment"
+    specs = _specs(
+        spark,
+        [
+            (1, 300, 4, 3, None, None, None, None, None, 3, "out/one/points.txt"),
+            (2, 10, 1, 2, None, None, None, None, None, 3, "out/two/points.txt"),
+        ],
+    ).withColumn("requested_at", F.current_timestamp())
+    specs.coalesce(1).write.parquet(str(folder / "mixture_specs.parquet"))
+    generated = data_jobs.generate_mixtures(spark, str(folder)).where(F.col("spec_id") == 1)
+    expected = sorted((tuple(r.features), r.grp) for r in generated.collect())
+    base = output_path(spark, "mixtures/files")
+    back = read_points(spark, f"{base}/out/one/points.txt", 1, 3)
+    assert back.where(~F.col("valid")).count() == 0
+    assert sorted((tuple(r.features), r.grp) for r in back.collect()) == expected
+    rejected = spark.read.parquet(output_path(spark, "mixtures/rejected")).collect()
+    assert [(r.spec_id, r.status) for r in rejected] == [(2, "no_centre_for_a")]
