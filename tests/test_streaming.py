@@ -92,3 +92,21 @@ def test_streamed_ingestion_matches_batch(spark, sf_small):
     counts = {(r.set_id, r.reason): r.lines for r in jobs.stream_validation_counts(spark, folder).collect()}
     verdicts = line_jobs.validate_point_lines(spark, sf_small).groupBy("set_id", "reason").count().collect()
     assert counts == {(r.set_id, r.reason): r["count"] for r in verdicts}
+
+
+def test_hourly_view_drops_points_behind_the_watermark(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="equimeans-landing-")
+    for name in ("point_sets", "center_sets"):
+        shutil.copy(os.path.join(sf_small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    timed = spark.read.parquet(os.path.join(sf_small, "points.parquet")).where(F.col("recorded_at").isNotNull())
+    latest = timed.agg(F.max("recorded_at")).first()[0]
+    recent = timed.where(F.col("recorded_at") >= F.lit(latest) - F.expr("INTERVAL 2 DAYS"))
+    old = timed.where(F.col("recorded_at") < F.lit(latest) - F.expr("INTERVAL 10 DAYS"))
+    _land(recent, folder, "points", 1)
+    first = jobs.stream_hourly_group_costs(spark, folder).agg(F.sum("n")).first()[0]
+    _land(old, folder, "points", 2)
+    after = jobs.stream_hourly_group_costs(spark, folder)
+    # The old points arrive after the watermark passed them, so no hour gains points.
+    assert after.agg(F.sum("n")).first()[0] == first
+    assert after.where(F.col("hour_start") < F.lit(latest) - F.expr("INTERVAL 10 DAYS")).count() == 0
+    assert first > 0
