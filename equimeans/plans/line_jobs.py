@@ -90,10 +90,13 @@ def ingest(dep: Deployment) -> DataFrame:
     points_path = output_path(spark, f"ingested/{name}/points")
     quarantine_path = output_path(spark, f"ingested/{name}/quarantine")
     counted = counted_lines(_parsed(dep))
+    # Only history of files delivered now can collide, so the rest never enters the shuffle.
+    delivered = counted.select("file_name").distinct()
     for path in (points_path, quarantine_path):
         seen = _read_or_none(spark, path)
         if seen is not None:
-            counted = counted.join(seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+            relevant = seen.select("file_name", "line_no").join(delivered, "file_name", "left_semi")
+            counted = counted.join(relevant, ["file_name", "line_no"], "left_anti")
     counted = counted.select("set_id", "file_name", "line_no", "arrived_at", "line", "reason", "features", "grp").persist()
     try:
         (

@@ -25,7 +25,7 @@ from equimeans.plans.deployment import Deployment
 from equimeans.shipping import ship_package
 from equimeans.sources.lines import parse_lines
 from equimeans.sources.points import valid_points
-from equimeans.streaming.sinks import latest_rows, read_log, upsert_log, write_batch
+from equimeans.streaming.sinks import latest_rows, upsert_log
 from equimeans.workspace import output_path, work_dir
 
 # Files taken per micro-batch.
@@ -34,6 +34,8 @@ FILES_PER_BATCH = 1
 HOURLY_LATENESS = "1 day"
 # A delivered file position is remembered this long after its arrival to ignore redeliveries.
 REDELIVERY_WINDOW = timedelta(days=30)
+# Layout of the queries' state and output; a new layout starts new checkpoints.
+STATE_VERSION = 2
 
 
 def _tag(base_dir: str) -> str:
@@ -43,8 +45,8 @@ def _tag(base_dir: str) -> str:
 def _paths(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
     tag = _tag(base_dir)
     return (
-        f"{work_dir(spark)}/equimeans/streams/{name}/{tag}/checkpoint",
-        output_path(spark, f"streams/{name}/{tag}/data"),
+        f"{work_dir(spark)}/equimeans/streams/v{STATE_VERSION}/{name}/{tag}/checkpoint",
+        output_path(spark, f"streams/v{STATE_VERSION}/{name}/{tag}/data"),
     )
 
 
@@ -163,35 +165,49 @@ TAKEN_FIELDS = [
     T.StructField("grp", T.StringType()),
 ]
 TAKEN_SCHEMA = T.StructType(TAKEN_FIELDS)
-TAKEN_STATE = T.StructType([T.StructField("taken", T.BooleanType())])
-
-
-def take_first_copy(key, batches, state):
-    """Keep the earliest copy of a file position (ties to the smaller line, then
-    set); later copies, in this batch or later ones, are ignored until the
-    position's memory expires."""
+TAKEN_STATE = T.StructType(
+    [
+        T.StructField("arrived_us", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("set_id", T.LongType()),
+    ]
+)
+
+
+def take_earliest_copy(key, batches, state):
+    """Emit the earliest copy of a file position (ties to the smaller line, then
+    set). A copy landing later is emitted only if it is earlier than the one
+    taken, replacing it; other copies are ignored until the position's memory
+    expires ``REDELIVERY_WINDOW`` after its arrival."""
     if state.hasTimedOut:
         state.remove()
         return
     frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
+    if not frames:
         return
     rows = pd.concat(frames, ignore_index=True)
     first = rows.sort_values(["arrived_at", "line", "set_id"], kind="stable").iloc[[0]]
     arrived = pd.Timestamp(first["arrived_at"].iloc[0])
-    state.update((True,))
-    expiry_ms = int(arrived.timestamp() * 1000) + int(REDELIVERY_WINDOW.total_seconds() * 1000)
+    arrived_us = int(arrived.value // 1000)
+    candidate = (arrived_us, str(first["line"].iloc[0]), int(first["set_id"].iloc[0]))
+    if state.exists:
+        taken = state.get
+        if candidate >= (int(taken[0]), str(taken[1]), int(taken[2])):
+            return
+    state.update(candidate)
+    expiry_ms = arrived_us // 1000 + int(REDELIVERY_WINDOW.total_seconds() * 1000)
     state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
     yield first[[f.name for f in TAKEN_FIELDS]]
 
 
-def _ingest_stream(spark: SparkSession, base_dir: str) -> tuple[str, str, str]:
-    """Run the line ingestion stream; returns the points, quarantine and counts folders.
+def _ingest_stream(spark: SparkSession, base_dir: str) -> str:
+    """Run the line ingestion stream; returns the folder of the taken-copy log.
 
-    Deliveries land in arrival order; a file may land up to ``REDELIVERY_WINDOW``
-    behind the latest arrival seen and is still taken. Each file position is
-    remembered in the state store for that window, so redeliveries within it
-    are ignored and the state does not grow without bound.
+    Deliveries may land out of arrival order by up to ``REDELIVERY_WINDOW``:
+    each file position is remembered in the state store for that window, an
+    earlier copy landing late replaces the one taken, and redeliveries are
+    ignored. Rows further behind the watermark are not considered. Every
+    micro-batch appends the copies it takes to its own folder of the log.
     """
     dep = Deployment(spark, base_dir)
     ship_package(spark)
@@ -201,40 +217,39 @@ def _ingest_stream(spark: SparkSession, base_dir: str) -> tuple[str, str, str]:
         .withWatermark("arrived_at", f"{REDELIVERY_WINDOW.days} days")
         .groupBy("file_name", "line_no")
         .applyInPandasWithState(
-            take_first_copy, TAKEN_SCHEMA, TAKEN_STATE, "append", GroupStateTimeout.EventTimeTimeout
+            take_earliest_copy, TAKEN_SCHEMA, TAKEN_STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
     ckpt, out = _paths(spark, "ingest_lines", base_dir)
-    points_path, quarantine_path, counts_path = f"{out}/points", f"{out}/quarantine", f"{out}/counts"
+    log_path = f"{out}/taken"
+    _run(taken.writeStream.outputMode("append").foreachBatch(upsert_log(log_path)), ckpt)
+    return log_path
+
 
-    def land(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            valid = batch.where(F.col("reason") == "valid")
-            write_batch(valid.select("set_id", "file_name", "line_no", "features", "grp", "arrived_at"), points_path, epoch_id)
-            invalid = batch.where(F.col("reason") != "valid")
-            write_batch(invalid.select("set_id", "file_name", "line_no", "arrived_at", "line", "reason"), quarantine_path, epoch_id)
-            write_batch(batch.groupBy("set_id", "reason").agg(F.count(F.lit(1)).alias("lines")), counts_path, epoch_id)
-        finally:
-            batch.unpersist()
+TAKEN_EMPTY = (
+    "file_name string, line_no bigint, set_id bigint, arrived_at timestamp, line string, "
+    "n_fields int, reason string, features array<double>, grp string"
+)
 
-    _run(taken.writeStream.outputMode("append").foreachBatch(land), ckpt)
-    return points_path, quarantine_path, counts_path
+
+def taken_lines(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current copy of every file position: the latest one the stream emitted."""
+    return latest_rows(spark, log_path, ["file_name", "line_no"], TAKEN_EMPTY)
 
 
 def stream_ingest_point_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid delivered lines, each file position once, loaded as files land."""
-    points_path, _, _ = _ingest_stream(spark, base_dir)
-    stored = read_log(spark, points_path)
-    if stored is None:
-        return spark.createDataFrame([], "set_id bigint, file_name string, line_no bigint, features array<double>, grp string")
-    return stored.select("set_id", "file_name", "line_no", "features", "grp")
+    taken = taken_lines(spark, _ingest_stream(spark, base_dir))
+    return taken.where(F.col("reason") == "valid").select("set_id", "file_name", "line_no", "features", "grp")
+
+
+def stream_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered lines that failed a check, with their reason and position."""
+    taken = taken_lines(spark, _ingest_stream(spark, base_dir))
+    return taken.where(F.col("reason") != "valid").select("set_id", "file_name", "line_no", "arrived_at", "line", "reason")
 
 
 def stream_validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count of counted lines per set and verdict."""
-    _, _, counts_path = _ingest_stream(spark, base_dir)
-    counts = read_log(spark, counts_path)
-    if counts is None:
-        return spark.createDataFrame([], "set_id bigint, reason string, lines bigint")
-    return counts.groupBy("set_id", "reason").agg(F.sum("lines").cast("bigint").alias("lines"))
+    taken = taken_lines(spark, _ingest_stream(spark, base_dir))
+    return taken.groupBy("set_id", "reason").agg(F.count(F.lit(1)).alias("lines"))

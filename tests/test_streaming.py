@@ -76,6 +76,24 @@ def test_streamed_assignments_are_exactly_once(spark, sf_small):
     assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
 
 
+def test_late_earlier_copy_replaces_taken_one(spark, sf_small):
+    # Made-up deliveries: the same file position arrives twice, the earlier copy landing second.
+    folder = tempfile.mkdtemp(prefix="equimeans-landing-")
+    shutil.copy(os.path.join(sf_small, "point_sets.parquet"), os.path.join(folder, "point_sets.parquet"))
+    set_id, dim = spark.read.parquet(os.path.join(sf_small, "point_sets.parquet")).where("dim = 2").select("set_id", "dim").first()
+    schema = "set_id bigint, file_name string, line_no bigint, line string, arrived_at string"
+
+    def lines(rows):
+        return spark.createDataFrame(rows, schema).withColumn("arrived_at", F.to_timestamp("arrived_at"))
+
+    _land(lines([(set_id, "f.csv", 1, "2.0,2.0,B", "2026-01-05 00:00:00"), (set_id, "f.csv", 2, "x,y,A", "2026-01-05 00:00:00")]), folder, "point_lines", 1)
+    _land(lines([(set_id, "f.csv", 1, "1.0,1.0,A", "2026-01-02 00:00:00"), (set_id, "f.csv", 2, "3.0,3.0,A", "2026-01-09 00:00:00")]), folder, "point_lines", 2)
+    got = {r.line_no: (r.features, r.grp) for r in jobs.stream_ingest_point_lines(spark, folder).collect()}
+    assert got == {1: ([1.0, 1.0], "A")}
+    counts = {r.reason: r.lines for r in jobs.stream_validation_counts(spark, folder).collect()}
+    assert counts == {"valid": 1, "non_numeric": 1}
+
+
 def test_streamed_ingestion_matches_batch(spark, sf_small):
     folder, _ = _landing(spark, sf_small, "point_lines", 1)
     # Files land in arrival order, as deliveries do.
