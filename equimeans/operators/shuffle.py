@@ -30,6 +30,8 @@ def permute(df: DataFrame, group: str, seed: int, content: list[str], pos: str =
     slices = ordered.groupBy(group, "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    # Range partitions hold contiguous runs of groups, so there are at most
+    # (tasks + groups) slices: small enough to broadcast whatever the row count.
     placed = ordered.join(F.broadcast(offsets.select(group, "_task", "_offset", "_first")), [group, "_task"])
     return placed.withColumn(pos, F.col("_offset") + F.col("_local") - F.col("_first")).drop(
         "_order", "_task", "_local", "_offset", "_first"
