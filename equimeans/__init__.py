@@ -1,0 +1 @@
+"""Group-fair k-means on Spark: Fair-Lloyd fits, fair objectives, point ingestion and generation."""

@@ -60,19 +60,24 @@ def remove_path(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file from the driver: to a temporary name, then renamed into place."""
+def write_small_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file from the driver: to a temporary name, then renamed into place."""
     hpath, fs = _fs(spark, path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
     fs.delete(hpath, False)
     fs.rename(tmp, hpath)
 
 
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file from the driver, atomically."""
+    write_small_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     hpath, fs = _fs(spark, path)
     stream = fs.open(hpath)
