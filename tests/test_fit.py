@@ -144,3 +144,57 @@ def test_trace_records_every_round(spark):
     assert its == [0, 1, 2, 3]
     assert out.trace[0][3] is None and all(r[3] is not None for r in out.trace[1:])
     assert all(r[2] is not None for r in out.trace)
+
+
+def test_stored_centre_sets_match_reference(spark, data_dir):
+    import os
+
+    from equimeans.plans import fit_jobs
+    from equimeans.plans.deployment import Deployment
+
+    base = os.path.join(data_dir, "sf0.001")
+    dep = Deployment(spark, base)
+    rows = dep.valid.select("set_id", "features", "grp").collect()
+    by_set = {}
+    for r in rows:
+        by_set.setdefault(r.set_id, []).append((r.features, r.grp))
+    fair = {}
+    for r in fit_jobs.fair_kmeans_from_centres(spark, base).collect():
+        fair.setdefault(r.center_set_id, {})[r.cluster] = r.center
+    standard = {}
+    for r in fit_jobs.standard_kmeans_from_centres(spark, base).collect():
+        standard.setdefault(r.center_set_id, {})[r.cluster] = r.center
+    checked = 0
+    for set_id, models in dep.book.by_set.items():
+        if set_id not in by_set:
+            continue
+        pts = np.array([f for f, _ in by_set[set_id]])
+        labels = np.array([g for _, g in by_set[set_id]])
+        for m in models:
+            ref_fair = reference_fit(pts, labels, m.centers, 10, FAIR)
+            ref_std = reference_fit(pts, labels, m.centers, 10, STANDARD)
+            got_fair = np.array([fair[m.model_id][c] for c in sorted(fair[m.model_id])])
+            got_std = np.array([standard[m.model_id][c] for c in sorted(standard[m.model_id])])
+            scale = max(1.0, float(np.abs(pts).max()))
+            assert got_fair == pytest.approx(ref_fair, abs=1e-7 * scale)
+            assert got_std == pytest.approx(ref_std, abs=1e-7 * scale)
+            checked += 1
+    assert checked > 20
+
+
+def test_trace_ends_at_the_fitted_objective(spark, data_dir):
+    import os
+
+    from equimeans.plans import fit_jobs
+
+    base = os.path.join(data_dir, "sf0.001")
+    last = {}
+    for r in fit_jobs.fair_kmeans_trace(spark, base).collect():
+        if r.iteration == fit_jobs.FIT_ROUNDS:
+            last[r.center_set_id] = r.phi_ab
+    report = {r.center_set_id: r.phi_ab_fair for r in fit_jobs.compare_clusterings(spark, base).collect()}
+    for cs, phi in last.items():
+        if phi is None:
+            assert report[cs] is None
+        else:
+            assert report[cs] == pytest.approx(phi, rel=1e-9)
