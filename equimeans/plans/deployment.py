@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -15,6 +16,11 @@ from equimeans.sources.tables import read_table
 from equimeans.workspace import files_fingerprint
 
 
+# Collected centre sets, per Spark application and identity of the input files.
+_BOOKS: dict[tuple[str, str], ModelBook] = {}
+_BOOKS_LOCK = threading.Lock()
+
+
 class Deployment:
     """Lazily read tables of one folder: points, catalogue, centre sets, requests."""
 
@@ -57,7 +63,12 @@ class Deployment:
 
     @cached_property
     def book(self) -> ModelBook:
-        return collect_book(self.centre_models)
+        """The applicable centre sets, collected once per application and input files."""
+        key = (self.spark.sparkContext.applicationId, self.fingerprint("center_sets", "point_sets"))
+        with _BOOKS_LOCK:
+            if key not in _BOOKS:
+                _BOOKS[key] = collect_book(self.centre_models)
+            return _BOOKS[key]
 
     def fingerprint(self, *names: str) -> str:
         """Identity of this folder's input files for the named tables."""
