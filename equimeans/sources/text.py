@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equimeans.sources.lines import parse_lines
+from equimeans.sources.lines import parse_lines, split_fields
 
 
 def writable(grp: Column) -> Column:
@@ -36,11 +36,18 @@ def write_lines(lines: DataFrame, path: str, partition_by: list[str] | None = No
     writer.text(path)
 
 
-def read_points(spark: SparkSession, path: str, set_id: int, dim: int) -> DataFrame:
-    """Read a text folder as labelled points of one set, with verdicts.
+def write_points(points: DataFrame, path: str) -> None:
+    """Write ``features, grp`` rows as one headerless text folder, replacing earlier output."""
+    write_lines(point_lines(points, []), path)
+
+
+def read_points(spark: SparkSession, path: str, set_id: int = 0, dim: int | None = None) -> DataFrame:
+    """Read a text file or folder as labelled points of one set, with verdicts.
 
     Returns the parsed rows (``valid``, ``reason``, ``features``, ``grp``) so
-    callers can keep the valid ones and set the others aside.
+    callers can keep the valid ones and set the others aside. Without ``dim``
+    the dimension is the most common number of coordinates, so ragged lines
+    are rejected rather than mixed in.
     """
     raw = spark.read.text(path).select(
         F.lit(set_id).cast("bigint").alias("set_id"),
@@ -49,5 +56,9 @@ def read_points(spark: SparkSession, path: str, set_id: int, dim: int) -> DataFr
         F.col("value").alias("line"),
         F.current_timestamp().alias("arrived_at"),
     )
+    if dim is None:
+        sizes = raw.select((F.size(split_fields(F.col("line"))) - 1).alias("d")).where(F.col("d") >= 1)
+        common = sizes.groupBy("d").count().orderBy(F.desc("count"), "d").first()
+        dim = int(common["d"]) if common else 1
     catalogue = spark.createDataFrame([(set_id, dim)], "set_id bigint, dim int")
     return parse_lines(raw, catalogue)

@@ -126,3 +126,18 @@ def test_generated_text_reads_back(spark, tmp_path):
     assert sorted((tuple(r.features), r.grp) for r in back.collect()) == expected
     rejected = spark.read.parquet(output_path(spark, "mixtures/rejected")).collect()
     assert [(r.spec_id, r.status) for r in rejected] == [(2, "no_centre_for_a")]
+
+
+def test_single_mixture_and_text_of_any_dimension(spark, tmp_path):
+    from equimeans.sources.mixtures import generate_points
+    from equimeans.sources.text import read_points, write_points
+
+    pts = generate_points(spark, 1000, 4, dim=3, seed=5).persist()
+    assert sorted(r.pos for r in pts.select("pos").collect()) == list(range(1000))
+    assert dict(Counter(r.grp for r in pts.select("grp").collect())) == {"A": 900, "B": 100}
+    with pytest.raises(ValueError):
+        generate_points(spark, 10, 1)
+    write_points(pts.select("features", "grp"), str(tmp_path / "mix"))
+    back = read_points(spark, str(tmp_path / "mix"))
+    assert back.where("valid").count() == 1000
+    assert sorted(tuple(r.features) for r in back.collect()) == sorted(tuple(r.features) for r in pts.collect())
