@@ -20,7 +20,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from equimeans.functions.kernels import Model, ModelBook
 from equimeans.operators.assign import long_stats
