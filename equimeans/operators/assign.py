@@ -99,8 +99,12 @@ def centres_frame(spark: SparkSession, book: ModelBook) -> DataFrame:
 
 
 def _source(points: DataFrame, book: ModelBook, extra: Iterable[str]) -> DataFrame:
+    """The needed columns of the points of sets that have models. Batch input
+    is sorted by set within each partition (no shuffle), so the kernels see
+    long runs of one set per Arrow batch."""
     cols = ["set_id", "features"] + [c for c in extra if c not in ("set_id", "features")]
-    return points.select(*cols).where(F.col("set_id").isin(book.set_ids()))
+    src = points.select(*cols).where(F.col("set_id").isin(book.set_ids()))
+    return src if points.isStreaming else src.sortWithinPartitions("set_id")
 
 
 def assign_nearest(
