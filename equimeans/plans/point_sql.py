@@ -22,7 +22,7 @@ ASSIGNED_CTE = (
     VALID_POINTS_CTE
     + """,
 dists AS (
-  SELECT c.center_set_id, v.rid, v.point_id, v.set_id, v.grp, v.features, v.dim, c.cluster,
+  SELECT c.center_set_id, v.rid, v.point_id, v.set_id, v.grp, v.features, v.dim, v.loaded_at, c.cluster,
          list_reduce(list_transform(range(1, v.dim + 1),
              lambda i: (v.features[i] - c.center[i]) * (v.features[i] - c.center[i])),
              lambda a, b: a + b) AS sq_dist

@@ -38,16 +38,17 @@ REDELIVERY_WINDOW = timedelta(days=30)
 STATE_VERSION = 2
 
 
-def _tag(base_dir: str) -> str:
-    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def _paths(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
-    tag = _tag(base_dir)
-    return (
-        f"{work_dir(spark)}/equimeans/streams/v{STATE_VERSION}/{name}/{tag}/checkpoint",
-        output_path(spark, f"streams/v{STATE_VERSION}/{name}/{tag}/data"),
-    )
+    """Checkpoint and output folders of one stream over one input folder.
+
+    The checkpoint is keyed by the output location too, so pointing the output
+    elsewhere starts a fresh query instead of resuming one whose results live
+    in the old place.
+    """
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    out = output_path(spark, f"streams/v{STATE_VERSION}/{name}/{tag}/data")
+    key = hashlib.sha1(f"{base_dir.rstrip('/')}|{out}".encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/equimeans/streams/v{STATE_VERSION}/{name}/{key}/checkpoint", out
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
