@@ -168,13 +168,14 @@ def fit_lloyd(
         round_trace = []
         shifts: dict[int, float] = {}
         updates: dict[int, Model] = {}
+        now = models_now(book)
         for mid in sorted(wanted):
             model_summary = summary.get(mid, {})
             if mid in scored:
                 round_trace.append((mid, t, objectives(model_summary)[1], None, None, None))
             if mid not in active:
                 continue
-            model = models_now(book)[mid]
+            model = now[mid]
             if rules[mid] == FAIR:
                 moved, found = fair_step(model, model_summary)
                 if record:
@@ -193,10 +194,13 @@ def fit_lloyd(
         trace = _merge_trace(trace, round_trace)
         if base is not None:
             _save_round(spark, base, t, book, rounds, stopped, trace)
+            # Only the latest round is needed to resume; drop the one this run wrote before it.
+            if written:
+                remove_path(spark, f"{base}/round-{written[-1]:05d}.json")
             written.append(t)
         t += 1
-    for done in written:
-        remove_path(spark, f"{base}/round-{done:05d}.json")
+    if written:
+        remove_path(spark, f"{base}/round-{written[-1]:05d}.json")
     return FitOutcome(book=book, rounds=rounds, trace=sorted(trace, key=lambda r: (r[0], r[1])))
 
 
