@@ -207,6 +207,23 @@ def cluster_stats(points: DataFrame, book: ModelBook, exact: bool = True) -> Dat
     )
 
 
+# Cluster statistics are model-sized; this bounds the rows brought to the driver.
+MAX_STATS_ROWS = 2_000_000
+
+
+def cluster_stats_once(points: DataFrame, book: ModelBook, exact: bool = True) -> DataFrame:
+    """``cluster_stats`` computed now, in one pass, as a small local DataFrame.
+
+    Queries that read the statistics several times (an update needs the
+    weights and the search) then never repeat the pass over the points.
+    """
+    stats = cluster_stats(points, book, exact)
+    rows = stats.limit(MAX_STATS_ROWS + 1).collect()
+    if len(rows) > MAX_STATS_ROWS:
+        raise ValueError(f"cluster statistics exceed {MAX_STATS_ROWS} rows")
+    return points.sparkSession.createDataFrame(rows, stats.schema)
+
+
 def sum_vectors(df: DataFrame, keys: list[str], vectors: list[str], scalars: list[str]) -> DataFrame:
     """Public form of the element-wise vector sum used by the update operators."""
     return _sum_vectors(df, keys, vectors, scalars)

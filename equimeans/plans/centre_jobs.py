@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from equimeans.operators import stats as S
 from equimeans.operators.assign import assign_nearest as assign_points
-from equimeans.operators.assign import centres_frame, cluster_stats
+from equimeans.operators.assign import centres_frame, cluster_stats_once
 from equimeans.operators.update import fair_center_update as fair_step
 from equimeans.operators.update import fair_search, lloyd_center_update as lloyd_step
 from equimeans.plans.deployment import Deployment
@@ -24,7 +24,8 @@ CENTRE_SET_MAX_ROWS = 1_000_000
 
 
 def _stats(dep: Deployment, exact: bool = True) -> DataFrame:
-    return cluster_stats(dep.valid, dep.book, exact)
+    """The statistics of every stored centre set, from one pass over the points."""
+    return cluster_stats_once(dep.valid, dep.book, exact)
 
 
 def _as_centre_set(df: DataFrame) -> DataFrame:
