@@ -39,40 +39,38 @@ def label_counts(points: DataFrame) -> DataFrame:
 
 
 def point_set_summary(points: DataFrame, point_sets: DataFrame) -> DataFrame:
-    """Rows, valid rows, A/B/other counts, invalid rows and distinct ids per stored set."""
+    """Rows, valid rows, A/B/other counts, invalid rows and distinct ids per stored set.
+
+    One scan: rows are first aggregated per (set, point id), which spreads even
+    a set holding most rows over many tasks, then per set, where the number of
+    (set, id) groups with a non-null id is the number of distinct ids.
+    """
     checked = points.join(set_dims(point_sets), "set_id", "left").select(
         "set_id",
         "point_id",
         "grp",
         (point_reason(F.col("features"), F.col("grp"), F.col("dim")) == "valid").alias("ok"),
     )
-    counts = checked.groupBy("set_id").agg(
+    per_id = checked.groupBy("set_id", "point_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if("ok").alias("valid_rows"),
         F.count_if(F.col("ok") & (F.col("grp") == "A")).alias("n_a"),
         F.count_if(F.col("ok") & (F.col("grp") == "B")).alias("n_b"),
         F.count_if(F.col("ok") & ~F.col("grp").isin("A", "B")).alias("n_other"),
     )
-    # Distinct ids in two steps (set, id) then set, so one hot set is spread by id.
-    ids = (
-        checked.where(F.col("point_id").isNotNull())
-        .select("set_id", "point_id")
-        .distinct()
-        .groupBy("set_id")
-        .agg(F.count(F.lit(1)).alias("distinct_ids"))
+    totals = per_id.groupBy("set_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("n_rows", "valid_rows", "n_a", "n_b", "n_other")],
+        F.count("point_id").alias("distinct_ids"),
     )
-    return (
-        counts.join(ids, counts["set_id"].eqNullSafe(ids["set_id"]), "left")
-        .select(
-            counts["set_id"],
-            "n_rows",
-            "valid_rows",
-            "n_a",
-            "n_b",
-            "n_other",
-            (F.col("n_rows") - F.col("valid_rows")).alias("invalid_rows"),
-            F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("bigint").alias("distinct_ids"),
-        )
+    return totals.select(
+        "set_id",
+        "n_rows",
+        "valid_rows",
+        "n_a",
+        "n_b",
+        "n_other",
+        (F.col("n_rows") - F.col("valid_rows")).alias("invalid_rows"),
+        "distinct_ids",
     )
 
 
