@@ -10,7 +10,7 @@ from equimeans.plans import fit as fit_module
 from equimeans.plans.fit import FAIR, STANDARD, fit_lloyd
 
 
-def reference_fit(points, labels, centres, rounds, rule, tol=1e-4):
+def numpy_fit(points, labels, centres, rounds, rule, tol=1e-4):
     """Fair or standard Lloyd written straight from the update formulas."""
     c = centres.astype(float).copy()
     for _ in range(rounds):
@@ -85,7 +85,7 @@ def test_fair_fit_matches_reference(spark):
     keep = labels != "C"
     allp = np.vstack([pts[keep], [[9.0, 9.0, 9.0]]])
     alll = np.concatenate([labels[keep], ["C"]])
-    assert got == pytest.approx(reference_fit(allp, alll, start, 6, FAIR), abs=1e-9)
+    assert got == pytest.approx(numpy_fit(allp, alll, start, 6, FAIR), abs=1e-9)
 
 
 def test_standard_fit_matches_reference(spark):
@@ -93,7 +93,7 @@ def test_standard_fit_matches_reference(spark):
     book = book_from_rows([(1, 1, i, c.tolist()) for i, c in enumerate(start)])
     out = fit_lloyd(df, book, STANDARD, 10)
     allp = np.vstack([pts, [[9.0, 9.0, 9.0]]])
-    ref = reference_fit(allp, np.concatenate([labels, ["C"]]), start, 10, STANDARD)
+    ref = numpy_fit(allp, np.concatenate([labels, ["C"]]), start, 10, STANDARD)
     assert out.book.by_set[1][0].centers == pytest.approx(ref, abs=1e-9)
 
 
@@ -171,8 +171,8 @@ def test_stored_centre_sets_match_reference(spark, data_dir):
         pts = np.array([f for f, _ in by_set[set_id]])
         labels = np.array([g for _, g in by_set[set_id]])
         for m in models:
-            ref_fair = reference_fit(pts, labels, m.centers, 10, FAIR)
-            ref_std = reference_fit(pts, labels, m.centers, 10, STANDARD)
+            ref_fair = numpy_fit(pts, labels, m.centers, 10, FAIR)
+            ref_std = numpy_fit(pts, labels, m.centers, 10, STANDARD)
             got_fair = np.array([fair[m.model_id][c] for c in sorted(fair[m.model_id])])
             got_std = np.array([standard[m.model_id][c] for c in sorted(standard[m.model_id])])
             scale = max(1.0, float(np.abs(pts).max()))
