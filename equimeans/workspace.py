@@ -16,17 +16,14 @@ OUTPUT_DIR_CONF = "equimeans.output.dir"
 
 def work_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, set up locally when it is missing."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder on shared storage"
             )
-        path = tempfile.mkdtemp(prefix="equimeans-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="equimeans-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
