@@ -38,6 +38,9 @@ SMALLEST_BLOCK, BLOCKS, LARGEST_BLOCK = 64, 32, 1024
 #: Ratio between the set sizes at which the fine cut changes.
 SIZE_STEP = 1.6
 
+#: Fragments in the fine cut of a small set.
+FEWEST_FRAGMENTS = 32
+
 _COLUMNS = 4096
 
 
@@ -117,32 +120,38 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def fragment_prints(grams: np.ndarray, share: float) -> np.ndarray:
-    """Hashes of a set's fragments, such that similar sets have some in common.
+    """Hashes of neighbouring fragments of a set, such that similar sets have some in common.
 
     Sets of similarity ``share`` or more differ in at most ``(1 / share - 1)``
-    of the smaller one's size, so among more fragments than that some hold the
-    same n-grams in both. How fine the cut is depends on the smaller size; a
+    of the smaller one's size. That many n-grams cannot touch every fragment
+    once there are more fragments than that, and the fewer they are, the longer
+    is the run of untouched neighbours that must remain. Each run of that
+    length gives a print. How fine the cut is depends on the smaller size; a
     set takes part in the cut for its own size and in that for the smallest
     size it can be linked with. Sets too small to differ at all need no prints:
-    they are linked only with equal sets. Fragments of a large set that hold a
-    single n-gram are left out, as they agree by chance.
+    they are linked only with equal sets. Runs with few n-grams are left out
+    of all but small sets, as they agree by chance.
     """
     size = len(grams)
     if size * (1 / share - 1) < 1 and size * (1 - share) < 1:
         return np.zeros(0, dtype=np.int64)
     step = np.log(SIZE_STEP)
     levels = {int(np.log(size) / step), int(np.log(max(1.0, np.ceil(size * share))) / step)}
-    least = 1 + (size >= 40) + (size >= 200)
-    top = (grams >> np.uint64(32)).astype(np.uint64)
+    least = 1 + (size >= 12) + (size >= 24 if size < 80 else size >= 200)
+    top = grams >> np.uint64(32)
     scrambled = mix(grams + np.uint64(7))
     out = []
     for level in levels:
-        cut = max(16, int(SIZE_STEP ** (level + 1) * (1 / share - 1)) + 1)
-        fragment = (top * np.uint64(cut)) >> np.uint64(32)
-        starts = np.flatnonzero(np.concatenate([[True], fragment[1:] != fragment[:-1]]))
-        held = np.diff(np.append(starts, size))
-        sums = np.add.reduceat(scrambled, starts) + fragment[starts] * np.uint64(0x9E3779B97F4A7C15)
-        out.append(mix(sums + np.uint64(level))[held >= least])
+        differ = max(1, int(SIZE_STEP ** (level + 1) * (1 / share - 1)))
+        cut = max(FEWEST_FRAGMENTS, differ + 1)
+        run = -(-(cut - differ) // differ)
+        ends = np.searchsorted(top, (np.arange(1, cut + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(cut))
+        held = np.concatenate([[0], ends, size + ends[: run - 1]])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scrambled)])
+        sums = np.concatenate([sums[held[: cut + 1]], sums[-1] + sums[ends[: run - 1]]])
+        first = np.arange(cut)
+        prints = sums[first + run] - sums[first] + first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        out.append(mix(prints + np.uint64(level))[held[first + run] - held[first] >= least])
     return np.concatenate(out).view(np.int64)
 
 
