@@ -47,15 +47,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def word_spans(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words between ASCII white space: first byte, end byte, and the first word of each text.
+def word_spans(
+    data: np.ndarray, texts: np.ndarray, between: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of all texts: first byte, end byte, and the first word of each text.
 
-    The third array has one more element than there are texts: the number of words.
+    ``between`` says for each byte value whether it separates words; by default
+    ASCII white space does. The third array has one more element than there are texts: the number of words.
     """
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return none, none, np.zeros(len(texts), dtype=np.int64)
-    space = _SPACE[data]
+    space = between[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[texts] = True
     edge[1:-1] |= space[:-1]
