@@ -62,15 +62,9 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 def _boilerplate(lines: DataFrame, min_sites: int) -> DataFrame:
     """Lines on ``min_sites`` sites or more, each with its ``first`` place."""
-    repeated = lines.groupBy("line").agg(F.count("*").alias("copies"))
-    repeated = repeated.where(F.col("copies") >= min_sites).select("line")
-    spread = (
-        lines.join(repeated, "line")
-        .groupBy("line")
-        .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_SKETCH_BITS))).alias("sites"),
-            F.min(F.struct("doc_id", "position")).alias("first"),
-        )
+    spread = lines.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_SKETCH_BITS))).alias("sites"),
+        F.min(F.struct("doc_id", "position")).alias("first"),
     )
     spread = stage(spread.where(F.col("sites") >= min_sites * (1 - _MARGIN)), "line-spread")
     near = F.col("sites") <= min_sites * (1 + _MARGIN)
