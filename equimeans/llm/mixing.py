@@ -117,7 +117,7 @@ def mixed(
     dealt = rows.join(plan, list(LEVELS)).withColumn("order", order).withColumn(
         "bucket", F.shiftright("order", 52)
     )
-    return _read(dealt).select("doc_id", *LEVELS, "tokens", "times")
+    return _read(dealt.repartition(*LEVELS, "bucket")).select("doc_id", *LEVELS, "tokens", "times")
 
 
 def _read(dealt: DataFrame) -> DataFrame:
