@@ -41,12 +41,12 @@ def rebalanced(slot_map: DataFrame, slot_bytes: DataFrame, shards: int) -> DataF
     """Edit a map so that ``shards`` shards hold nearly equal bytes.
 
     ``slot_bytes`` has ``virtual_slot, bytes``; slots it lacks are empty. Each
-    shard keeps slots, largest first, up to its fair share. The others, largest
+    shard keeps slots, in their order, up to its fair share. The others, largest
     first, go to whichever shard is then the emptiest.
     """
     known = slot_map.join(slot_bytes.select("virtual_slot", "bytes"), "virtual_slot", "left").fillna(0, ["bytes"])
     share = known.agg((F.sum("bytes") / shards).alias("share"))
-    filled = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot").rowsBetween(Window.unboundedPreceding, 0))
+    filled = F.sum("bytes").over(Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, 0))
     held = known.withColumn("filled", filled).join(F.broadcast(share)).withColumn("stays", F.expr(f"shard < {shards} and filled <= share"))
     state = held.agg(
         F.expr("sort_array(collect_list(if(stays, null, named_struct('bytes', bytes, 'slot', virtual_slot))), false)").alias("moving"),
