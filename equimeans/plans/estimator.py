@@ -68,6 +68,25 @@ def _as_points(df: DataFrame, features_col: str, group_col: str) -> DataFrame:
     )
 
 
+def _check_points(points: DataFrame, groups: bool) -> None:
+    """Refuse rows that would silently give wrong centres."""
+    bad = {
+        "null features": F.col("features").isNull(),
+        "null, NaN or infinite coordinates": F.exists(
+            "features", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+        ),
+    }
+    if groups:
+        bad["a group other than 'A' and 'B'"] = ~F.coalesce(F.col("grp").isin("A", "B"), F.lit(False))
+    sizes = [F.min(F.size("features")).alias("shortest"), F.max(F.size("features")).alias("longest")]
+    found = points.agg(*(F.count_if(rule).alias(what) for what, rule in bad.items()), *sizes).first()
+    for what in bad:
+        if found[what]:
+            raise ValueError(f"{found[what]} rows have {what}")
+    if found.shortest != found.longest:
+        raise ValueError(f"rows have {found.shortest} to {found.longest} coordinates; all need the same number")
+
+
 def _book(centres: np.ndarray) -> ModelBook:
     book = ModelBook()
     book.add(_SET, CentreModel(_MODEL, np.arange(len(centres), dtype=np.int32), centres))
@@ -88,6 +107,7 @@ class FairKMeans(Estimator, _FairKMeansParams):
         points = _as_points(dataset, self.getFeaturesCol(), self.getOrDefault(self.groupCol))
         points = points.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            _check_points(points, rule == FAIR)
             if self.isSet(self.initialCenters):
                 start = _book(np.array(self.getOrDefault(self.initialCenters), dtype=np.float64))
             else:

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from equimeans.functions.kernels import Model, ModelBook
 from equimeans.operators.assign import long_stats
@@ -136,6 +137,9 @@ def fit_lloyd(
     ``source`` names the input for resuming; without it, rounds are not saved.
     """
     spark = points.sparkSession
+    # The updates need A and B apart from the rest, so stray labels never reach the driver one by one.
+    label = F.when(F.col("grp").isin("A", "B"), F.col("grp")).otherwise("other")
+    points = points.withColumn("grp", label)
     models = _models(start)
     rules = {mid: (rule if isinstance(rule, str) else rule[mid]) for mid in models}
     if any(r not in (FAIR, STANDARD) for r in rules.values()):

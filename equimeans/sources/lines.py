@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from equimeans.sources.points import set_dims
 
 # A plain decimal or exponent number, with optional surrounding spaces.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # Words for non-finite values, any case, optionally signed.
-SPECIAL_PATTERN = r"^(?i) *[+-]?(nan|inf|infinity) *$"
+SPECIAL_PATTERN = r"^(?i) *[+-]?(nan|inf|infinity) *\z"
 
 REASONS = ("unknown_set", "wrong_dimension", "non_numeric", "non_finite", "valid")
 
@@ -47,6 +47,11 @@ def _numeric(c: Column) -> Column:
     return c.rlike(NUMBER_PATTERN)
 
 
+def _finite(c: Column) -> Column:
+    """Whether a number lies within double range; one that cannot be read does not."""
+    return F.coalesce(F.abs(_as_double(c)) < F.lit(float("inf")), F.lit(False))
+
+
 def _special(c: Column) -> Column:
     return c.rlike(SPECIAL_PATTERN)
 
@@ -66,7 +71,7 @@ def parse_lines(lines: DataFrame, point_sets: DataFrame) -> DataFrame:
         .when(F.size(coords) != F.col("dim"), "wrong_dimension")
         .when(F.exists(coords, lambda c: ~_numeric(c) & ~_special(c)), "non_numeric")
         .when(
-            F.exists(coords, lambda c: _special(c) | ~(F.abs(_as_double(c)) < F.lit(float("inf")))),
+            F.exists(coords, lambda c: _special(c) | ~_finite(c)),
             "non_finite",
         )
         .otherwise("valid")
@@ -90,8 +95,8 @@ def parse_lines(lines: DataFrame, point_sets: DataFrame) -> DataFrame:
 def counted_lines(parsed: DataFrame) -> DataFrame:
     """One copy per ``(file_name, line_no)``: the earliest delivery, ties to the smaller line.
 
-    A single hash aggregate keyed by file position; a repeated delivery adds one
-    partial row per task, and no group is larger than the copies of one line.
+    Copies are compared within each task before they are shuffled, and no group
+    is larger than the copies of one line.
     """
     rest = [c for c in parsed.columns if c not in ("file_name", "line_no", "arrived_at", "line", "set_id")]
     first = F.min(F.struct("arrived_at", "line", "set_id", *rest))

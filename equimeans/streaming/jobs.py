@@ -12,30 +12,25 @@ Each job runs its query until all available input is processed
 from __future__ import annotations
 
 import hashlib
-from datetime import timedelta
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from equimeans.operators.assign import assign_nearest
 from equimeans.plans.deployment import Deployment
 from equimeans.shipping import ship_package
-from equimeans.sources.lines import parse_lines
+from equimeans.sources.lines import counted_lines, parse_lines
 from equimeans.sources.points import valid_points
-from equimeans.streaming.sinks import latest_rows, upsert_log
+from equimeans.streaming.sinks import latest_rows, read_log, upsert_log
 from equimeans.workspace import output_path, work_dir
 
-# Files taken per micro-batch.
-FILES_PER_BATCH = 1
+# Files taken per micro-batch, which bounds what a batch holds after a long pause.
+FILES_PER_BATCH = 1000
 # Points recorded this long before the latest recorded time are late and dropped by the hourly view.
 HOURLY_LATENESS = "1 day"
-# A delivered file position is remembered this long after its arrival to ignore redeliveries.
-REDELIVERY_WINDOW = timedelta(days=30)
 # Layout of the queries' state and output; a new layout starts new checkpoints.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _paths(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
@@ -52,16 +47,11 @@ def _paths(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Stream the files of one table as they land in ``base_dir``: ``<name>.parquet``
-    and any ``<name>-<part>.parquet`` delivered later."""
-    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(base_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .parquet(base_dir)
-    )
+    """Stream one table as it grows in ``base_dir``: ``<name>.parquet``, a file or a
+    folder of part files, and any ``<name>-<part>.parquet`` delivered later."""
+    pattern = f"{base_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
+    schema = spark.read.parquet(pattern).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -154,103 +144,50 @@ def stream_hourly_group_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest.select("hour_start", "center_set_id", "grp", "n", (F.col("sq_sum") / F.col("n")).alias("cost"))
 
 
-TAKEN_FIELDS = [
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("set_id", T.LongType()),
-    T.StructField("arrived_at", T.TimestampType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("n_fields", T.IntegerType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("features", T.ArrayType(T.DoubleType())),
-    T.StructField("grp", T.StringType()),
-]
-TAKEN_SCHEMA = T.StructType(TAKEN_FIELDS)
-TAKEN_STATE = T.StructType(
-    [
-        T.StructField("arrived_us", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("set_id", T.LongType()),
-    ]
+LINE_LOG = (
+    "set_id bigint, file_name string, line_no bigint, arrived_at timestamp, line string, "
+    "reason string, features array<double>, grp string"
 )
 
 
-def take_earliest_copy(key, batches, state):
-    """Emit the earliest copy of a file position (ties to the smaller line, then
-    set). A copy landing later is emitted only if it is earlier than the one
-    taken, replacing it; other copies are ignored until the position's memory
-    expires ``REDELIVERY_WINDOW`` after its arrival."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.sort_values(["arrived_at", "line", "set_id"], kind="stable").iloc[[0]]
-    arrived = pd.Timestamp(first["arrived_at"].iloc[0])
-    arrived_us = int(arrived.value // 1000)
-    candidate = (arrived_us, str(first["line"].iloc[0]), int(first["set_id"].iloc[0]))
-    if state.exists:
-        taken = state.get
-        if candidate >= (int(taken[0]), str(taken[1]), int(taken[2])):
-            return
-    state.update(candidate)
-    expiry_ms = arrived_us // 1000 + int(REDELIVERY_WINDOW.total_seconds() * 1000)
-    state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-    yield first[[f.name for f in TAKEN_FIELDS]]
-
-
-def _ingest_stream(spark: SparkSession, base_dir: str) -> str:
-    """Run the line ingestion stream; returns the folder of the taken-copy log.
-
-    Deliveries may land out of arrival order by up to ``REDELIVERY_WINDOW``:
-    each file position is remembered in the state store for that window, an
-    earlier copy landing late replaces the one taken, and redeliveries are
-    ignored. Rows further behind the watermark are not considered. Every
-    micro-batch appends the copies it takes to its own folder of the log.
+def _ingested_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse newly landed lines into a log; returns the copy of each file position that counts.
+
+    Every micro-batch writes all its lines to its own folder of the log, so the
+    stream needs no state and lines may land in any order and any number of
+    batches. The earliest delivery of a file position counts, as in the batch
+    job; which one that is follows from the whole log.
     """
     dep = Deployment(spark, base_dir)
-    ship_package(spark)
     parsed = parse_lines(table_stream(spark, base_dir, "point_lines"), dep.point_sets)
-    taken = (
-        parsed.select(*[f.name for f in TAKEN_FIELDS])
-        .withWatermark("arrived_at", f"{REDELIVERY_WINDOW.days} days")
-        .groupBy("file_name", "line_no")
-        .applyInPandasWithState(
-            take_earliest_copy, TAKEN_SCHEMA, TAKEN_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+    columns = [field.split()[0] for field in LINE_LOG.split(", ")]
     ckpt, out = _paths(spark, "ingest_lines", base_dir)
-    log_path = f"{out}/taken"
-    _run(taken.writeStream.outputMode("append").foreachBatch(upsert_log(log_path)), ckpt)
-    return log_path
-
-
-TAKEN_EMPTY = (
-    "file_name string, line_no bigint, set_id bigint, arrived_at timestamp, line string, "
-    "n_fields int, reason string, features array<double>, grp string"
-)
+    _run(parsed.select(*columns).writeStream.outputMode("append").foreachBatch(upsert_log(out)), ckpt)
+    log = read_log(spark, out)
+    return counted_lines(spark.createDataFrame([], LINE_LOG) if log is None else log.select(*columns))
 
 
-def taken_lines(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current copy of every file position: the latest one the stream emitted."""
-    return latest_rows(spark, log_path, ["file_name", "line_no"], TAKEN_EMPTY)
+def _published(lines: DataFrame, base_dir: str, name: str) -> DataFrame:
+    """Write a table of this run under a new name and return it."""
+    _ckpt, out = _paths(lines.sparkSession, name, base_dir)
+    path = f"{out}/{uuid.uuid4().hex}"
+    lines.write.parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
 
 
 def stream_ingest_point_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid delivered lines, each file position once, loaded as files land."""
-    taken = taken_lines(spark, _ingest_stream(spark, base_dir))
-    return taken.where(F.col("reason") == "valid").select("set_id", "file_name", "line_no", "features", "grp")
+    lines = _ingested_lines(spark, base_dir).where("reason = 'valid'")
+    return _published(lines.select("set_id", "file_name", "line_no", "features", "grp"), base_dir, "line_points")
 
 
 def stream_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Delivered lines that failed a check, with their reason and position."""
-    taken = taken_lines(spark, _ingest_stream(spark, base_dir))
-    return taken.where(F.col("reason") != "valid").select("set_id", "file_name", "line_no", "arrived_at", "line", "reason")
+    """Delivered lines that failed a check, set aside with the reason so that they can be repaired."""
+    lines = _ingested_lines(spark, base_dir).where("reason != 'valid'")
+    return _published(lines.select("file_name", "line_no", "set_id", "reason", "line"), base_dir, "line_quarantine")
 
 
 def stream_validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count of counted lines per set and verdict."""
-    taken = taken_lines(spark, _ingest_stream(spark, base_dir))
-    return taken.groupBy("set_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    lines = _ingested_lines(spark, base_dir)
+    return lines.groupBy("set_id", "reason").agg(F.count(F.lit(1)).alias("lines"))

@@ -47,3 +47,20 @@ def test_standard_rule(spark):
     for c in range(2):
         members = np.array(out[out.cluster == c].features.tolist())
         assert centres[c] == pytest.approx(members.mean(axis=0), abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("features", "group", "message"),
+    [
+        (None, "A", "null features"),
+        ([1.0, float("nan")], "A", "NaN"),
+        ([1.0, None], "A", "null, NaN"),
+        ([1.0, 2.0, 3.0], "A", "2 to 3 coordinates"),
+        ([1.0, 2.0], "C", "a group other"),
+        ([1.0, 2.0], None, "a group other"),
+    ],
+)
+def test_unusable_rows_are_refused(spark, features, group, message):
+    bad = spark.createDataFrame([(999, features, group)], "id bigint, features array<double>, grp string")
+    with pytest.raises(ValueError, match=message):
+        FairKMeans(k=2).fit(_frame(spark).union(bad))

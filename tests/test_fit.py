@@ -198,3 +198,15 @@ def test_trace_ends_at_the_fitted_objective(spark, data_dir):
             assert report[cs] is None
         else:
             assert report[cs] == pytest.approx(phi, rel=1e-9)
+
+
+def test_thousands_of_labels_fit_like_one(spark):
+    # Labels made up for the test: every third point has its own.
+    label = "CASE id % 3 WHEN 0 THEN 'A' WHEN 1 THEN 'B' ELSE {} END"
+    rows = spark.range(6000).selectExpr("0L AS set_id", "array(CAST(id % 97 AS DOUBLE)) AS features", "id")
+    start = book_from_rows([(0, 0, 0, [10.0]), (0, 0, 1, [80.0])])
+    fits = [
+        fit_lloyd(rows.selectExpr("set_id", "features", f"{label.format(other)} AS grp"), start, "fair", 3)
+        for other in ("concat('x', id)", "'x'")
+    ]
+    assert [f.book.by_set[0][0].centers.tolist() for f in fits][0] == fits[1].book.by_set[0][0].centers.tolist()

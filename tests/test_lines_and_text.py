@@ -117,3 +117,13 @@ def test_text_round_trip_is_exact(spark):
 @pytest.mark.parametrize("line", ["1.0,2.0,A", "1.0,2.0,A\r"])
 def test_single_carriage_return_dropped(spark, line):
     assert _parse(spark, [(1, line)])[1].grp == "A"
+
+
+def test_line_ends_inside_a_coordinate_are_not_numbers(spark):
+    # Lines made up for the test, with line terminators where a number should end.
+    sets = spark.createDataFrame([(1, 2)], "set_id bigint, dim int")
+    texts = [f"{x}{end},2.0,A" for x in ("1.0", "nan") for end in ("\r", "\u0085", "\u2028", "\n")]
+    lines = spark.createDataFrame([(1, "f", k, x, None) for k, x in enumerate(texts)], "set_id bigint, file_name string, line_no bigint, line string, arrived_at timestamp")
+    found = parse_lines(lines, sets).collect()
+    assert [r.reason for r in found] == ["non_numeric"] * len(texts)
+    assert all(r.features is None for r in found)

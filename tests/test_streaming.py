@@ -94,22 +94,32 @@ def test_late_earlier_copy_replaces_taken_one(spark, sf_small):
     assert counts == {"valid": 1, "non_numeric": 1}
 
 
-def test_streamed_ingestion_matches_batch(spark, sf_small):
+def test_lines_in_any_order_match_batch(spark, sf_small):
     folder, _ = _landing(spark, sf_small, "point_lines", 1)
-    # Files land in arrival order, as deliveries do.
+    # The newest deliveries land first, and the stream stops and starts again in between.
     ordered = spark.read.parquet(os.path.join(sf_small, "point_lines.parquet"))
-    cut = ordered.agg(F.percentile_approx("arrived_at", 0.5)).first()[0]
-    _land(ordered.where(F.col("arrived_at") <= cut), folder, "point_lines", 1)
-    jobs.stream_ingest_point_lines(spark, folder)
-    _land(ordered.where(F.col("arrived_at") > cut), folder, "point_lines", 2)
-    streamed = jobs.stream_ingest_point_lines(spark, folder)
+    cuts = ordered.agg(F.percentile_approx("arrived_at", [0.3, 0.6])).first()[0]
+    age = F.when(F.col("arrived_at") > cuts[1], 0).when(F.col("arrived_at") > cuts[0], 1).otherwise(2)
+    for part in range(3):
+        _land(ordered.where(age == part), folder, "point_lines", part)
+        streamed = jobs.stream_ingest_point_lines(spark, folder)
     batch = line_jobs.ingest_point_lines(spark, sf_small)
     s = sorted((r.file_name, r.line_no, r.set_id, tuple(r.features), r.grp) for r in streamed.collect())
     b = sorted((r.file_name, r.line_no, r.set_id, tuple(r.features), r.grp) for r in batch.collect())
     assert s == b
     counts = {(r.set_id, r.reason): r.lines for r in jobs.stream_validation_counts(spark, folder).collect()}
-    verdicts = line_jobs.validate_point_lines(spark, sf_small).groupBy("set_id", "reason").count().collect()
-    assert counts == {(r.set_id, r.reason): r["count"] for r in verdicts}
+    verdicts = line_jobs.validate_point_lines(spark, sf_small)
+    assert counts == {(r.set_id, r.reason): r["count"] for r in verdicts.groupBy("set_id", "reason").count().collect()}
+    failing = verdicts.where("reason != 'valid'").select("file_name", "line_no", "set_id", "reason").collect()
+    quarantined = jobs.stream_line_quarantine(spark, folder).drop("line").collect()
+    assert sorted(map(tuple, quarantined)) == sorted(map(tuple, failing))
+
+
+def test_tables_stored_as_folders_are_streamed(spark, sf_small):
+    folder, _ = _landing(spark, sf_small, "points", 1)
+    spark.read.parquet(os.path.join(sf_small, "points.parquet")).repartition(3).write.parquet(f"{folder}/points.parquet")
+    streamed = sorted(map(tuple, jobs.stream_group_counts(spark, folder).collect()))
+    assert streamed == sorted(map(tuple, point_jobs.group_counts(spark, sf_small).collect()))
 
 
 def test_hourly_view_drops_points_behind_the_watermark(spark, sf_small):
