@@ -90,7 +90,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
         .select("node", "first", "rows", F.coalesce("component", "node").alias("component"))
     )
     smallest = roots.groupBy("component").agg(F.min("first").alias("component_id"), F.sum("rows").alias("members"))
-    labels = roots.join(smallest.where("members > 1"), "component").select("node", "component_id")
+    labels = stage(roots.join(smallest.where("members > 1"), "component").select("node", "component_id"), "labels")
     return (
         described.select("doc_id", "n_shingles", "node")
         .join(labels, "node", "left")
