@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equimeans.functions.kernels import ModelBook
@@ -88,8 +89,8 @@ class Deployment:
         rows = [(m.model_id, int(c)) for ms in self.book.by_set.values() for m in ms for c in m.clusters]
         return self.spark.createDataFrame(rows, "model_id bigint, cluster int")
 
-    def fit_points(self, num_partitions: int | None = None) -> DataFrame:
-        """Valid ``set_id, features, grp`` persisted for repeated passes.
+    def fit_points(self, num_partitions: int | None = None, extra: Sequence[Column] = ()) -> DataFrame:
+        """Valid ``set_id, features, grp`` and ``extra`` columns, persisted for repeated passes.
 
         Input with fewer partitions than the cluster's parallelism (or than
         ``num_partitions``) is spread round-robin first, so a large set read
@@ -97,7 +98,7 @@ class Deployment:
         sorted by set (no shuffle), so the nearest-centre tasks handle long
         runs of one set at a time. The caller unpersists.
         """
-        pts = self.valid.select("set_id", "features", "grp")
+        pts = self.valid.select("set_id", "features", "grp", *extra)
         target = num_partitions or self.spark.sparkContext.defaultParallelism
         if pts.rdd.getNumPartitions() < target:
             pts = pts.repartition(target)

@@ -52,7 +52,7 @@ def _models(book: ModelBook) -> dict[int, tuple[int, Model]]:
     return {m.model_id: (s, m) for s, ms in book.by_set.items() for m in ms}
 
 
-def _sub_book(book: ModelBook, keep: set[int]) -> ModelBook:
+def sub_book(book: ModelBook, keep: set[int]) -> ModelBook:
     sub = ModelBook()
     for s, ms in book.by_set.items():
         for m in ms:
@@ -167,7 +167,7 @@ def fit_lloyd(
         wanted = active | scored
         if not wanted:
             break
-        current = _sub_book(book, wanted)
+        current = sub_book(book, wanted)
         summary = summarise(long_stats(points, current, exact).collect())
         round_trace = []
         shifts: dict[int, float] = {}

@@ -66,7 +66,7 @@ def landing_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _store_name(base_dir: str) -> str:
+def store_name(base_dir: str) -> str:
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
@@ -86,7 +86,7 @@ def ingest(dep: Deployment) -> DataFrame:
     nothing twice, and a later redelivery of a file changes nothing.
     """
     spark = dep.spark
-    name = _store_name(dep.base_dir)
+    name = store_name(dep.base_dir)
     points_path = output_path(spark, f"ingested/{name}/points")
     quarantine_path = output_path(spark, f"ingested/{name}/quarantine")
     counted = counted_lines(_parsed(dep))
