@@ -6,9 +6,13 @@ multisets of paragraphs give equal fingerprints in any order, and a paragraph
 is added to or taken from a fingerprint without reading the document again.
 
 Lanes 0 to 3 are sums of 32-bit hashes of whole paragraphs and tell documents
-apart. Lane 4 counts the paragraphs' sentences, and each further lane packs
-three counts of the sentences that have a certain hash bit set. Documents that
-share many sentences have similar counts, which gives their likeness.
+apart. Lane 4 counts the paragraphs' phrases, and each further lane packs three
+counts of the phrases that have a certain hash bit set. Documents that share
+many phrases have similar counts, which gives their likeness.
+
+A phrase begins with each line and at each word whose first character is not one
+of b to r. Where phrases begin depends only on the words there, so an edit
+changes few of them.
 """
 
 from __future__ import annotations
@@ -22,17 +26,18 @@ _WHOLE = 4
 _PACKED = 21
 _THREE_BITS = 1 | 1 << 21 | 1 << 42
 _COUNT = (1 << 21) - 1
+_PHRASE_START = r"\n| (?=[^b-r])"
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as an array of integers; a null text counts as empty.
 
     Paragraphs are the text's lines. The counts hold up to two million
-    sentences in a document.
+    phrases in a document.
     """
     known = F.coalesce(text.cast("string"), F.lit(""))
     paragraphs = F.transform(F.split(known, "\n"), lambda p: F.struct(F.xxhash64(p).alias("x"), F.xxhash64(p, F.lit(1)).alias("y")))
-    sentences = F.transform(F.split(known, "\n|(?<=[.!?]) "), lambda s: F.xxhash64(s))
+    phrases = F.transform(F.split(known, _PHRASE_START), lambda p: F.xxhash64(p))
 
     def total(items: Column, value) -> Column:
         return F.aggregate(items, F.lit(0).cast("long"), lambda sum_, item: sum_ + value(item))
@@ -50,7 +55,7 @@ def fingerprint(text: Column) -> Column:
         bits = [total(ss, lambda s, k=k: F.shiftrightunsigned(s, k).bitwiseAND(_THREE_BITS)) for k in range(_PACKED)]
         return F.array(F.size(ss).cast("long"), *bits)
 
-    return F.concat(F.transform(F.array(paragraphs), whole)[0], F.transform(F.array(sentences), counts)[0])
+    return F.concat(F.transform(F.array(paragraphs), whole)[0], F.transform(F.array(phrases), counts)[0])
 
 
 def added(a: Column, b: Column) -> Column:
@@ -73,14 +78,14 @@ def as_text(print_: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimate from 0 to 1 of the share of sentences in common; 1 for equal fingerprints.
+    """Estimate from 0 to 1 of the share of phrases in common; 1 for equal fingerprints.
 
     The estimate is the cosine between the signed bit counts, with a standard
     error of about 0.13 for unrelated documents.
     """
 
-    def lane(packed: Column, k: int, sentences: Column) -> Column:
-        return (F.shiftrightunsigned(packed, 21 * k).bitwiseAND(_COUNT) * 2 - sentences).cast("double")
+    def lane(packed: Column, k: int, phrases: Column) -> Column:
+        return (F.shiftrightunsigned(packed, 21 * k).bitwiseAND(_COUNT) * 2 - phrases).cast("double")
 
     def dot(x: Column, y: Column) -> Column:
         n, m = x[_WHOLE], y[_WHOLE]
