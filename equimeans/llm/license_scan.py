@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,9 +41,16 @@ def detections(text: bytes) -> list[tuple[int, int, str, float]]:
         for match in rule.pattern.finditer(text)
     ]
     kept: list[tuple[int, int, str, float]] = []
+    # The widest of the kept spans: none lies inside another, so starts and ends are both in order.
+    starts: list[int] = []
+    ends: list[int] = []
     for _priority, _length, start, end, label, score in sorted(found):
-        if not any(a <= start and end <= b for a, b, _label, _score in kept):
-            kept.append((start, end, label, score))
+        k = bisect_right(starts, start)
+        if k and end <= ends[k - 1]:
+            continue
+        kept.append((start, end, label, score))
+        inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+        starts[inside], ends[inside] = [start], [end]
     return sorted(kept)
 
 
