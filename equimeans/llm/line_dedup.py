@@ -19,6 +19,7 @@ MIN_SITES = 10
 #: Words of the shortest line that can be boilerplate; shorter ones repeat by chance.
 MIN_WORDS = 3
 
+_SPACE = " \t\r\v\f"
 _SKETCH_BITS = 10
 _MARGIN = 4 * 1.04 / 2 ** (_SKETCH_BITS / 2)
 
@@ -54,7 +55,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
         F.xxhash64(F.coalesce(F.col("source").cast("string"), F.lit(""))).alias("site"),
         F.posexplode(F.split("text", "\n")).alias("position", "content"),
     )
-    content = F.trim("content")
+    content = F.btrim("content", F.lit(_SPACE))
     return lines.where(F.size(F.split(content, "\\s+", min_words)) >= min_words).select(
         "doc_id", "site", "position", F.xxhash64(content).alias("line")
     )
