@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from equimeans.functions.kernels import Model, ModelBook, assign_batches, partial_stats_batches
 from equimeans.shipping import ship_package
 from equimeans.sources.points import is_finite
+from equimeans.workspace import stored
 
 # Upper bound on centre coordinates shipped to tasks (8 bytes each: 400 MB).
 MAX_CENTRE_VALUES = 50_000_000
@@ -137,7 +138,7 @@ def assign_nearest(
     return src.mapInArrow(run, T.StructType(fields))
 
 
-def _sum_vectors(df: DataFrame, keys: list[str], vectors: list[str], scalars: list[str]) -> DataFrame:
+def sum_vectors(df: DataFrame, keys: list[str], vectors: list[str], scalars: list[str]) -> DataFrame:
     """Element-wise sums of array columns per key, with plain sums of scalars.
 
     Arrays are exploded by position and summed with an ordinary hash aggregate,
@@ -207,23 +208,6 @@ def cluster_stats(points: DataFrame, book: ModelBook, exact: bool = True) -> Dat
     )
 
 
-# Cluster statistics are model-sized; this bounds the rows brought to the driver.
-MAX_STATS_ROWS = 2_000_000
-
-
-def cluster_stats_once(points: DataFrame, book: ModelBook, exact: bool = True) -> DataFrame:
-    """``cluster_stats`` computed now, in one pass, as a small local DataFrame.
-
-    Queries that read the statistics several times (an update needs the
-    weights and the search) then never repeat the pass over the points.
-    """
-    stats = cluster_stats(points, book, exact)
-    rows = stats.limit(MAX_STATS_ROWS + 1).collect()
-    if len(rows) > MAX_STATS_ROWS:
-        raise ValueError(f"cluster statistics exceed {MAX_STATS_ROWS} rows")
-    return points.sparkSession.createDataFrame(rows, stats.schema)
-
-
-def sum_vectors(df: DataFrame, keys: list[str], vectors: list[str], scalars: list[str]) -> DataFrame:
-    """Public form of the element-wise vector sum used by the update operators."""
-    return _sum_vectors(df, keys, vectors, scalars)
+def stored_cluster_stats(points: DataFrame, book: ModelBook, exact: bool = True) -> DataFrame:
+    """``cluster_stats`` computed now and stored, for queries that read them more than once."""
+    return stored(cluster_stats(points, book, exact), "cluster-stats")

@@ -9,24 +9,25 @@ offset within its task plus the sizes of the group's slices in earlier tasks.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equimeans.workspace import stored
+
 
 def permute(df: DataFrame, group: str, seed: int, content: list[str], pos: str = "pos") -> DataFrame:
     """``df`` with ``pos``: a random permutation of 0..n-1 within each ``group``.
 
     ``content`` columns feed the hash; rows equal in all of them are
     interchangeable, so their relative order does not matter. The sorted rows
-    are persisted; callers that keep the result should persist it themselves.
+    are stored in the shared folder, so their order stays the same when a task is run again.
     """
     keyed = df.withColumn("_order", F.xxhash64(F.lit(seed), *[F.col(c) for c in content]))
     ordered = keyed.repartitionByRange(group, "_order").sortWithinPartitions(group, "_order")
     ordered = ordered.withColumn("_task", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
-    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = stored(ordered, "shuffled")
     slices = ordered.groupBy(group, "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

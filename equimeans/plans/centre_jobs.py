@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from equimeans.operators import stats as S
 from equimeans.operators.assign import assign_nearest as assign_points
-from equimeans.operators.assign import centres_frame, cluster_stats_once
+from equimeans.operators.assign import centres_frame, cluster_stats, stored_cluster_stats
 from equimeans.operators.update import fair_center_update as fair_step
 from equimeans.operators.update import fair_search, lloyd_center_update as lloyd_step
 from equimeans.plans.deployment import Deployment
@@ -25,7 +25,7 @@ CENTRE_SET_MAX_ROWS = 1_000_000
 
 def _stats(dep: Deployment, exact: bool = True) -> DataFrame:
     """The statistics of every stored centre set, from one pass over the points."""
-    return cluster_stats_once(dep.valid, dep.book, exact)
+    return cluster_stats(dep.valid, dep.book, exact)
 
 
 def _as_centre_set(df: DataFrame) -> DataFrame:
@@ -117,14 +117,14 @@ def fair_update_search(spark: SparkSession, base_dir: str) -> DataFrame:
 def fair_center_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """One fair step from every stored centre set."""
     dep = Deployment(spark, base_dir)
-    new, _ = fair_step(_stats(dep), centres_frame(spark, dep.book))
+    new, _ = fair_step(stored_cluster_stats(dep.valid, dep.book), centres_frame(spark, dep.book))
     return _as_centre_set(new).select("center_set_id", "cluster", "center")
 
 
 def lloyd_center_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """One standard Lloyd step from every stored centre set."""
     dep = Deployment(spark, base_dir)
-    new = lloyd_step(_stats(dep), centres_frame(spark, dep.book))
+    new = lloyd_step(stored_cluster_stats(dep.valid, dep.book), centres_frame(spark, dep.book))
     return _as_centre_set(new).select("center_set_id", "cluster", "center")
 
 

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Names of the stored tables this library reads.
-POINT_TABLES = ("point_sets", "points", "point_lines", "center_sets", "fit_requests", "mixture_specs")
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``."""

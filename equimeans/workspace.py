@@ -8,6 +8,8 @@ can read it. Only a local session without that setting gets a private folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,16 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new shared folder and return the table as stored.
+
+    What reads it repeats none of its work, and it outlives the executors that made it.
+    """
+    path = f"{work_dir(df.sparkSession)}/equimeans/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> int:
     """Count a table that must stay small, failing loudly when it does not.
 
@@ -96,11 +108,18 @@ def files_fingerprint(spark: SparkSession, df: DataFrame) -> str:
     """Identity of the files behind a scan: paths, sizes and modification times.
 
     Used to key resumable work, so that a changed input is never resumed from
-    state computed on the old one.
+    state computed on the old one. Each folder is listed once, whatever the
+    number of files in it.
     """
+    folders: dict[str, set[str]] = {}
+    for path in df.inputFiles():
+        folder, _slash, name = unquote(path).rpartition("/")
+        folders.setdefault(folder, set()).add(name)
     parts = []
-    for name in sorted(df.inputFiles()):
-        hpath, fs = _fs(spark, name)
-        st = fs.getFileStatus(hpath)
-        parts.append(f"{name}|{st.getLen()}|{st.getModificationTime()}")
-    return "\n".join(parts)
+    for folder, names in folders.items():
+        hpath, fs = _fs(spark, folder)
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if name in names:
+                parts.append(f"{folder}/{name}|{st.getLen()}|{st.getModificationTime()}")
+    return "\n".join(sorted(parts))
