@@ -168,14 +168,17 @@ def compare_clusterings(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.select(*report.columns)
 
 
-# Partition counts timed by the scaling job, as in runs on 2 to 16 executors.
-SCALING_PARTITIONS = (2, 4, 8, 16)
+# Partition counts timed by the scaling job, as multiples of what the points are read in.
+SCALING_STEPS = (0.5, 1, 2, 4)
 
 
 def benchmark_fit_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wall-clock time of the standard fit, the fair fit and both objectives at
     several partition counts, over every stored centre set at once.
 
+    The counts are multiples of the cluster's parallelism, or of the number of
+    input partitions where that is larger, so tasks stay small at any size.
+
     Each partition count gets its own persisted copy of the valid points; the
     fits start from the stored centres (ten rounds) and the objectives score
     the fitted centres. Rows: ``partitions, step, millis, centre_sets, points,
@@ -185,7 +188,8 @@ def benchmark_fit_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
     dep = Deployment(spark, base_dir)
     book = dep.book
     rows = []
-    for parts in SCALING_PARTITIONS:
+    usual = max(spark.sparkContext.defaultParallelism, dep.valid.rdd.getNumPartitions())
+    for parts in sorted({max(1, int(usual * step)) for step in SCALING_STEPS}):
         points = (
             dep.valid.select("set_id", "features", "grp")
             .repartition(parts)
