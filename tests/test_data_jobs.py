@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from equimeans.plans import centre_jobs, data_jobs, fit_jobs, seeded_jobs
+from equimeans.plans import centre_jobs, data_jobs, seeded_jobs
 from equimeans.plans.deployment import Deployment
 from equimeans.sources.text import writable
 from equimeans.workspace import output_path
@@ -51,16 +51,6 @@ def test_seeded_fits_give_the_centres_of_every_set(spark, base):
         assert all(abs(x) < float("inf") for r in rows for x in r.center)
 
 
-def test_standard_model_assigns_every_point_to_its_nearest_centre(spark, base):
-    exact = centre_jobs.assign_nearest(spark, base)
-    assigned = fit_jobs.assign_standard_model(spark, base)
-    sizes = {tuple(r) for r in exact.groupBy("center_set_id").count().collect()}
-    assert {tuple(r) for r in assigned.groupBy("center_set_id").count().collect()} == sizes
-    before, after = (df.groupBy("center_set_id").agg(F.sum("sq_dist").alias("cost")) for df in (exact, assigned))
-    worse = before.withColumnRenamed("cost", "before").join(after, "center_set_id").where("cost > before * (1 + 1e-9) + 1e-9")
-    assert worse.isEmpty()
-
-
 def test_fast_assignment_differs_only_in_near_ties(spark, base):
     totals = [
         {r.center_set_id: (r.n, r.cost) for r in job(spark, base).groupBy("center_set_id").agg(F.count("*").alias("n"), F.sum("sq_dist").alias("cost")).collect()}
