@@ -35,8 +35,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    """Keep the first document of each group of near duplicates: 5-word shingles, similarity 0.8."""
+    first = near_duplicates(docs, width=5, percent=80).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi")
 
 
