@@ -69,7 +69,8 @@ lgpl-2.0 | library | (?:gnu )?library general public licen[sc]e
 lgpl-2.1 | lesser | (?:gnu )?lesser general public licen[sc]e(?: version| v) ?2\.1
 lgpl-3.0 | lesser | (?:gnu )?lesser general public licen[sc]e(?: version| v) ?3
 lppl-1.3c | latex | latex project public licen[sc]e
-mit | mit | (?:mit|expat) licen[sc]e
+mit | mit | mit licen[sc]e
+mit | expat | expat licen[sc]e
 mit-0 | mit | mit no attribution(?: licen[sc]e)?
 mpl-1.1 | mozilla | mozilla public licen[sc]e(?: version| v)? ?1\.1
 mpl-2.0 | mozilla | mozilla public licen[sc]e(?: version| v)? ?2\.0
@@ -101,7 +102,7 @@ zpl-2.1 | zope | zope public licen[sc]e
 SENTENCES = """
 mit | permission | permission is hereby granted free of charge to any person obtaining a copy
 isc | permission | permission to use copy modify and(?: or)? distribute this software for any purpose
-bsd-3-clause | redistribution | neither the name of .{1,80}? nor the names of its contributors may be used
+bsd-3-clause | contributors | neither the name of .{1,80}? nor the names of its contributors may be used
 bsd-2-clause | redistribution | redistribution and use in source and binary forms with or without modification are permitted
 bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display
 zlib | misrepresented | the origin of this software must not be misrepresented
@@ -129,7 +130,8 @@ def _pattern(text: str) -> re.Pattern[bytes]:
     return re.compile((_EDGES[0] + text + _EDGES[1]).encode("latin-1"), re.DOTALL)
 
 
-def _table(text: str) -> list[list[str]]:
+def table(text: str) -> list[list[str]]:
+    """Rows of label, keyword and pattern."""
     return [line.split(" | ") for line in text.strip().splitlines()]
 
 
@@ -137,14 +139,14 @@ def rules() -> list[Rule]:
     """All rules but the plain phrases, the highest priority first."""
     found = [
         Rule(label, keyword.encode(), _pattern(form.format(name=f"(?:{name})")), priority, score)
-        for label, keyword, name in _table(NAMES)
+        for label, keyword, name in table(NAMES)
         for priority, score, form in FORMS
     ]
     found += [
         Rule(label, b"spdx", _pattern(f"spdx license identifier {re.escape(label)}"), 5, 1.0)
-        for label, _keyword, _name in _table(NAMES)
+        for label in dict.fromkeys(label for label, _keyword, _name in table(NAMES))
     ]
-    found += [Rule(label, keyword.encode(), _pattern(text), 2, 0.6) for label, keyword, text in _table(SENTENCES)]
+    found += [Rule(label, keyword.encode(), _pattern(text), 2, 0.6) for label, keyword, text in table(SENTENCES)]
     return sorted(found, key=lambda r: -r.priority)
 
 
