@@ -16,14 +16,28 @@ from equimeans.llm.words import text_bytes, text_chunks, word_spans
 from equimeans.shipping import ship_package
 
 _BETWEEN = np.isin(np.arange(256), [*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
+#: Letters at the beginning of a word by which keywords are looked up.
+_STEM = 3
+
+_BLANKED = bytes(0x20 if between else k for k, between in enumerate(_BETWEEN))
+
+
+def _spaced(text: bytes) -> bytes:
+    """The text with one blank before each word for all that separates it from others."""
+    text = b" " + text.translate(_BLANKED)
+    while b"  " in text:
+        text = text.replace(b"  ", b" ")
+    return text
 
 
 @lru_cache(maxsize=1)
-def _rules() -> tuple[list[tuple[str, license_rules.re.Pattern]], dict[bytes, list[license_rules.Rule]]]:
-    by_keyword: dict[bytes, list[license_rules.Rule]] = {}
+def _rules() -> tuple[list[tuple[str, license_rules.re.Pattern]], dict[bytes, dict[bytes, list[license_rules.Rule]]]]:
+    """The plain phrases; the other rules by the first letters of their keyword and by keyword."""
+    by_stem: dict[bytes, dict[bytes, list[license_rules.Rule]]] = {}
     for rule in license_rules.rules():
-        by_keyword.setdefault(rule.keyword, []).append(rule)
-    return license_rules.phrases(), by_keyword
+        same_stem = by_stem.setdefault(rule.keyword.split()[0][:_STEM], {})
+        same_stem.setdefault(b" " + rule.keyword, []).append(rule)
+    return license_rules.phrases(), by_stem
 
 
 def detections(text: bytes) -> list[tuple[int, int, str, float]]:
@@ -32,11 +46,14 @@ def detections(text: bytes) -> list[tuple[int, int, str, float]]:
     Only rules whose keyword occurs are tried. A detection inside another of the
     same or a higher priority is suppressed, as the longer one says more.
     """
-    _phrases, by_keyword = _rules()
+    _phrases, by_stem = _rules()
+    spaced = _spaced(text)
+    stems = by_stem.keys() & {word[:_STEM] for word in spaced.split()}
     found = [
         (-rule.priority, match.start() - match.end(), match.start(), match.end(), rule.label, rule.score)
-        for keyword, rules in by_keyword.items()
-        if keyword in text
+        for stem in stems
+        for keyword, rules in by_stem[stem].items()
+        if keyword in spaced
         for rule in rules
         for match in rule.pattern.finditer(text)
     ]

@@ -27,9 +27,25 @@ def labels(text):
 @pytest.mark.parametrize(("label", "keyword", "pattern"), ROWS)
 def test_every_spelling_holds_the_keyword_and_is_found(label, keyword, pattern):
     for text in set(spellings(pattern)):
-        assert keyword in re.sub("[^0-9a-z]+", " ", text)
+        assert f" {keyword}" in re.sub("[^0-9a-z]+", " ", f" {text}")
         assert label in labels(text), text
 
 
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("GPLv3", "gpl-3.0"),
+        ("LGPL", "lgpl"),
+        ("Apache 2.0", "apache-2.0"),
+        ("BSD License", "bsd"),
+        ("CC BY-SA 4.0", "cc-by-sa-4.0"),
+        ("Creative  Commons\n * Attribution-ShareAlike 4.0", "cc-by-sa-4.0"),
+        ("Mozilla Public License", "mpl"),
+    ],
+)
+def test_short_and_unversioned_names_have_one_label(text, label):
+    assert labels(f"This work: {text}.") == {label}
+
+
 def test_the_expat_name_is_found():
     assert labels("Distributed under the Expat License.") == {"mit"}
