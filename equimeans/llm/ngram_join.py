@@ -5,7 +5,9 @@ into fragments. The cut is used twice:
 
 * To find which documents to compare, the order is cut so finely that two
   linked sets, which differ in few n-grams, must agree on whole fragments.
-  Documents that agree on a fragment belong to one neighbourhood.
+  Small sets leave too few n-grams in a fragment for that; they must agree on
+  some n-grams at the beginning of the order instead. Documents that agree
+  belong to one neighbourhood.
 * To compare them, each fragment's overlaps are counted separately and summed
   for each pair.
 
@@ -17,6 +19,8 @@ hands on only enough links to connect what is linked.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +42,13 @@ SMALLEST_BLOCK, BLOCKS, LARGEST_BLOCK = 64, 32, 1024
 #: Ratio between the set sizes at which the fine cut changes.
 SIZE_STEP = 1.6
 
-#: Fragments in the fine cut of a small set.
+#: Fragments in the fine cut at least.
 FEWEST_FRAGMENTS = 32
 
+#: N-grams of the largest set whose links are found by the beginning of the
+#: order, and n-grams there on which two sets must agree.
+SMALL_SET, AGREED = 60, 3
+
 _COLUMNS = 4096
 
 
@@ -59,7 +67,6 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    share = percent / 100
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -69,7 +76,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
             for i, key in enumerate(keys.tolist()):
                 fresh = sizes[i] > 0 and key not in seen
                 seen.add(key)
-                prints.append(fragment_prints(grams[at[i] : at[i + 1]], share) if fresh else None)
+                prints.append(set_prints(grams[at[i] : at[i + 1]], percent) if fresh else None)
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
@@ -119,6 +126,50 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, n
     return sizes, mix(sums[at[1:]] - sums[at[:-1]] + sizes.astype(np.uint64)), grams, at
 
 
+def set_prints(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a set, such that sets of similarity ``percent`` or more have some in common.
+
+    Sets too small to differ at all need none: they are linked only with equal sets.
+    """
+    size = len(grams)
+    if 100 * size < percent * (size + 1) and 100 * (size - 1) < percent * size:
+        return np.zeros(0, dtype=np.int64)
+    prints = []
+    if _least_shared(size, percent) <= SMALL_SET:
+        prints.append(beginning_prints(grams, percent))
+    if size > SMALL_SET:
+        prints.append(fragment_prints(grams, percent / 100))
+    return np.concatenate(prints)
+
+
+def _least_shared(size: int, percent: int) -> int:
+    """N-grams that a set shares with any it is linked with, and so the size of the smallest of those."""
+    return -(-size * percent // 100)
+
+
+@lru_cache(maxsize=256)
+def _choices(count: int, taken: int) -> np.ndarray:
+    return np.array(list(combinations(range(count), taken)), dtype=np.int64)
+
+
+def beginning_prints(grams: np.ndarray, percent: int) -> np.ndarray:
+    """A hash of each choice of a few n-grams from the beginning of a set.
+
+    If a set shares all but ``d`` of its n-grams, the first ``k`` shared ones are
+    among its first ``d + k``. That holds for both sets of a link, so they have
+    the choice of these ``k`` in common, without exception. ``k`` is ``AGREED``,
+    or less where the smaller set may share fewer; a set has prints for each
+    ``k`` that its links can have.
+    """
+    least = _least_shared(len(grams), percent)
+    scrambled = mix(grams + np.uint64(11))
+    out = []
+    for k in sorted({min(AGREED, _least_shared(size, percent)) for size in range(least, len(grams) + 1)}):
+        chosen = _choices(len(grams) - least + k, k)
+        out.append(mix(scrambled[chosen].sum(axis=1, dtype=np.uint64) + np.uint64(k)))
+    return np.concatenate(out).view(np.int64)
+
+
 def fragment_prints(grams: np.ndarray, share: float) -> np.ndarray:
     """Hashes of neighbouring fragments of a set, such that similar sets have some in common.
 
@@ -128,16 +179,13 @@ def fragment_prints(grams: np.ndarray, share: float) -> np.ndarray:
     is the run of untouched neighbours that must remain. Each run of that
     length gives a print. How fine the cut is depends on the smaller size; a
     set takes part in the cut for its own size and in that for the smallest
-    size it can be linked with. Sets too small to differ at all need no prints:
-    they are linked only with equal sets. Runs with few n-grams are left out
-    of all but small sets, as they agree by chance.
+    size it can be linked with. Runs with few n-grams are left out, as they agree
+    by chance.
     """
     size = len(grams)
-    if size * (1 / share - 1) < 1 and size * (1 - share) < 1:
-        return np.zeros(0, dtype=np.int64)
     step = np.log(SIZE_STEP)
     levels = {int(np.log(size) / step), int(np.log(max(1.0, np.ceil(size * share))) / step)}
-    least = 1 + (size >= 12) + (size >= 24 if size < 80 else size >= 200)
+    least = 2 + (size >= 200)
     top = grams >> np.uint64(32)
     scrambled = mix(grams + np.uint64(7))
     out = []

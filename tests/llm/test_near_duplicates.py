@@ -1,8 +1,11 @@
 import random
 import re
 
+import numpy as np
+import pytest
+
 from equimeans.llm.components import connected
-from equimeans.llm.ngram_join import near_duplicates
+from equimeans.llm.ngram_join import SMALL_SET, near_duplicates, set_prints
 
 
 def brute_force(rows):
@@ -51,3 +54,17 @@ def test_components_of_chains_stars_and_loops(spark):
     links = spark.createDataFrame([*chain, (100, 102), (102, 101), (101, 100), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected(links).collect()}
     assert found == {k: 0 for k in range(41)} | {100: 100, 101: 100, 102: 100}
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_small_linked_sets_always_have_a_print_in_common(percent):
+    rng = np.random.default_rng(percent)
+    for _pair in range(20_000):
+        small = int(rng.integers(1, SMALL_SET + 1))
+        large = int(rng.integers(small, 100 * small // percent + 1))
+        shared = -(-percent * (small + large) // (100 + percent))
+        if shared > small or small == large == shared:
+            continue
+        grams = rng.integers(0, 2**64, small + large - shared, dtype=np.uint64)
+        a, b = np.sort(grams[:small]), np.sort(grams[small - shared :])
+        assert np.isin(set_prints(a, percent), set_prints(b, percent)).any(), (small, large, shared)
