@@ -6,14 +6,19 @@ into fragments. The cut is used twice:
 * To find which documents to compare, the order is cut so finely that two
   linked sets, which differ in few n-grams, must agree on whole fragments.
   Small sets leave too few n-grams in a fragment for that; they must agree on
-  some n-grams at the beginning of the order instead. Documents that agree
-  belong to one neighbourhood.
+  some of their first n-grams instead, in an order that puts those of many
+  documents last, so that a common line brings no one together. Documents that
+  agree belong to one neighbourhood.
 * To compare them, each fragment's overlaps are counted separately and summed
   for each pair.
 
 Documents with the same set stand for one node throughout. Pairs are counted
 in blocks of a neighbourhood inside the tasks and never become rows: a block
-hands on only enough links to connect what is linked.
+hands on only enough links to connect what is linked. A large neighbourhood is
+compared with a few representatives first, which connects nearly all copies of
+one text. Only documents that agree somewhere and are still in different groups
+are compared after that, so the work grows with the number of copies and not
+with its square.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equimeans.llm.components import connected
@@ -35,9 +40,8 @@ from equimeans.shipping import ship_package
 #: Fragments of the n-gram order in which overlaps are counted.
 COUNTED_FRAGMENTS = 8
 
-#: Documents in a block at least, and blocks of a neighbourhood at most while
-#: blocks stay below ``LARGEST_BLOCK`` documents.
-SMALLEST_BLOCK, BLOCKS, LARGEST_BLOCK = 64, 32, 1024
+#: Documents in a block, and representatives of a neighbourhood that each of its blocks meets.
+BLOCK, REPRESENTATIVES = 256, 32
 
 #: Ratio between the set sizes at which the fine cut changes.
 SIZE_STEP = 1.6
@@ -49,8 +53,14 @@ FEWEST_FRAGMENTS = 32
 #: order, and n-grams there on which two sets must agree.
 SMALL_SET, AGREED = 60, 3
 
+#: Counters of how common n-grams are; several n-grams share one.
+COUNTERS = 1 << 18
+
 _COLUMNS = 4096
 
+#: Sets that a task remembers, so as not to describe copies again.
+_REMEMBERED = 1_000_000
+
 
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """Group documents whose n-gram sets have a Jaccard similarity of ``percent`` or more.
@@ -62,8 +72,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     ``n_shingles`` (the size of the set) and ``component_id``, the smallest
     ``doc_id`` that links reach, its own included. Null, empty and blank texts
     have an empty set and are linked with nothing. Repeated rows stay repeated
-    and are linked with each other; rows without a ``doc_id`` keep a null
-    ``component_id`` unless a row with an id is linked with them.
+    and are linked with each other. Rows without a ``doc_id`` have a null
+    ``component_id``, unless a row with an id has an equal set.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -72,26 +82,30 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
         seen: set[int] = set()
         for batch in text_chunks(batches):
             sizes, keys, grams, at = shingle_sets(batch.column("text"), width)
-            prints = []
+            prints, small = [], []
             for i, key in enumerate(keys.tolist()):
                 fresh = sizes[i] > 0 and key not in seen
                 seen.add(key)
-                prints.append(set_prints(grams[at[i] : at[i + 1]], percent) if fresh else None)
+                own = grams[at[i] : at[i + 1]]
+                prints.append(fragment_prints(own, percent / 100) if fresh and sizes[i] > SMALL_SET else None)
+                small.append(own.view(np.int64) if fresh and _needs_beginning(sizes[i], percent) else None)
+            if len(seen) > _REMEMBERED:
+                seen.clear()
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
                     "n_shingles": pa.array(sizes),
                     "node": pa.array(keys.view(np.int64), mask=sizes == 0),
                     "prints": pa.array(prints, pa.list_(pa.int64())),
+                    "small": pa.array(small, pa.list_(pa.int64())),
                 }
             )
 
     described = stage(
-        docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, prints array<long>"), "shingles"
+        docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, prints array<long>, small array<long>"), "shingles"
     )
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    near = connected(_agreeing(described))
-    links = connected(_linked(docs, near, nodes, width, percent))
+    links = connected(_linked(docs, described, nodes, width, percent))
     roots = (
         nodes.join(links, "node", "left")
         .select("node", "first", "rows", F.coalesce("component", "node").alias("component"))
@@ -126,20 +140,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, n
     return sizes, mix(sums[at[1:]] - sums[at[:-1]] + sizes.astype(np.uint64)), grams, at
 
 
-def set_prints(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of parts of a set, such that sets of similarity ``percent`` or more have some in common.
-
-    Sets too small to differ at all need none: they are linked only with equal sets.
-    """
-    size = len(grams)
-    if 100 * size < percent * (size + 1) and 100 * (size - 1) < percent * size:
-        return np.zeros(0, dtype=np.int64)
-    prints = []
-    if _least_shared(size, percent) <= SMALL_SET:
-        prints.append(beginning_prints(grams, percent))
-    if size > SMALL_SET:
-        prints.append(fragment_prints(grams, percent / 100))
-    return np.concatenate(prints)
+def _needs_beginning(size: int, percent: int) -> bool:
+    """Whether a set can be linked with a different one of at most ``SMALL_SET`` n-grams."""
+    alone = 100 * size < percent * (size + 1) and 100 * (size - 1) < percent * size
+    return not alone and _least_shared(size, percent) <= SMALL_SET
 
 
 def _least_shared(size: int, percent: int) -> int:
@@ -152,8 +156,30 @@ def _choices(count: int, taken: int) -> np.ndarray:
     return np.array(list(combinations(range(count), taken)), dtype=np.int64)
 
 
-def beginning_prints(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of each choice of a few n-grams from the beginning of a set.
+def _common(described: DataFrame) -> np.ndarray:
+    """In how many small sets the n-grams of each counter occur; there are always ``COUNTERS`` of them."""
+    grams = described.select(F.explode("small").alias("gram"))
+    counts = grams.groupBy(F.col("gram").bitwiseAND(COUNTERS - 1).alias("counter")).agg(F.count("*").alias("sets")).toArrow()
+    common = np.zeros(COUNTERS, dtype=np.int64)
+    common[counts["counter"].to_numpy()] = counts["sets"].to_numpy()
+    return common
+
+
+def _prints(described: DataFrame, percent: int) -> DataFrame:
+    """``print, node``: nodes of linked documents have some print in common."""
+    common = described.sparkSession.sparkContext.broadcast(_common(described))
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = [beginning_prints(np.array(grams, dtype=np.int64).view(np.uint64), percent, common.value) for grams in batch.column("small").to_pylist()]
+            yield pa.record_batch({"node": batch.column("node"), "prints": pa.array(prints, pa.list_(pa.int64()))})
+
+    small = described.where("small is not null").select("node", "small").mapInArrow(begin, "node long, prints array<long>")
+    return described.select("node", "prints").union(small).select(F.explode("prints").alias("print"), "node")
+
+
+def beginning_prints(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """A hash of each choice of a few n-grams from the beginning of a set, the least ``common`` ones.
 
     If a set shares all but ``d`` of its n-grams, the first ``k`` shared ones are
     among its first ``d + k``. That holds for both sets of a link, so they have
@@ -162,6 +188,7 @@ def beginning_prints(grams: np.ndarray, percent: int) -> np.ndarray:
     ``k`` that its links can have.
     """
     least = _least_shared(len(grams), percent)
+    grams = grams[np.lexsort((grams, common[grams & np.uint64(COUNTERS - 1)]))]
     scrambled = mix(grams + np.uint64(11))
     out = []
     for k in sorted({min(AGREED, _least_shared(size, percent)) for size in range(least, len(grams) + 1)}):
@@ -203,7 +230,7 @@ def fragment_prints(grams: np.ndarray, share: float) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
-def _agreeing(described: DataFrame) -> DataFrame:
+def _agreeing(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` between nodes that share a fragment: each with the first node of that fragment."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,42 +248,79 @@ def _agreeing(described: DataFrame) -> DataFrame:
             pairs = np.unique(np.stack([hubs, nodes], axis=1)[hubs != nodes], axis=0)
             yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
-    prints = described.select(F.explode("prints").alias("print"), "node")
     return prints.repartition("print").sortWithinPartitions("print", "node").mapInArrow(runs, "a long, b long")
 
 
-def _linked(docs: DataFrame, near: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect all linked nodes, from exact overlaps within each neighbourhood."""
-    sizes = near.groupBy("component").agg(F.count("*").alias("members"))
-    blocks = F.ceil(F.col("members") / F.greatest(F.lit(SMALLEST_BLOCK), F.least(F.lit(LARGEST_BLOCK), F.ceil(F.col("members") / BLOCKS))))
-    wanted = near.join(sizes, "component").join(nodes, "node").select(F.col("first").alias("doc_id"), "node", "component", blocks.alias("blocks"))
-    texts = docs.join(wanted, "doc_id").select("text", "node", "component", "blocks")
+def _linked(docs: DataFrame, described: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all linked nodes, from exact overlaps."""
+    prints = stage(_prints(described, percent), "prints")
+    near = connected(_agreeing(prints))
+    sets = stage(_fragments(docs, near.join(nodes, "node").select("node", F.col("first").alias("doc_id")), width), "fragments")
+    near = near.join(near.groupBy("component").agg(F.count("*").alias("members")), "component")
+    chosen = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / REPRESENTATIVES)) == 0
+    links = stage(_compared(sets, near.select("node", "component", chosen.alias("apart")), percent), "links")
+
+    # Neighbourhoods of one block have been compared in full.
+    large = near.where(F.col("members") > BLOCK).select("node")
+    if large.isEmpty():
+        return links
+    groups = connected(links).select("node", F.col("component").alias("group"))
+    undecided = prints.join(large, "node").distinct().join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    undecided = stage(undecided, "undecided")
+    mixed = undecided.groupBy("print").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed").select("print")
+    near = connected(_agreeing(undecided.join(mixed, "print").select("print", "node")))
+    near = near.join(undecided.select("node", "group").distinct(), "node")
+    largest = near.groupBy("component", "group").count().groupBy("component").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    rest = near.join(largest, "component").select("node", "component", (F.col("group") != F.col("largest")).alias("apart"))
+    return links.union(_compared(sets, rest, percent))
+
+
+def _fragments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The n-grams of the ``wanted`` nodes in each fragment of the order: ``node, size, fragment, grams``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array([(k << 64) // COUNTED_FRAGMENTS for k in range(1, COUNTED_FRAGMENTS)], dtype=np.uint64)
         for batch in text_chunks(batches):
-            sets, keys, grams, at = shingle_sets(batch.column("text"), width)
+            sizes, keys, grams, at = shingle_sets(batch.column("text"), width)
             rows = []
             for i, node in enumerate(batch.column("node").to_pylist()):
                 if int(keys[i : i + 1].view(np.int64)[0]) != node:
                     continue  # another row with the same id
                 own = grams[at[i] : at[i + 1]]
-                parts = [p.tobytes() for p in np.split(own, np.searchsorted(own, edges))]
-                rows += [(node, int(sets[i]), k, part, batch.column("component")[i].as_py(), batch.column("blocks")[i].as_py()) for k, part in enumerate(parts)]
-            names = ("node", "size", "fragment", "grams", "component", "blocks")
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64())
-            columns = list(zip(*rows, strict=True)) if rows else [[] for _ in names]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=list(names))
-
-    parts = texts.mapInArrow(cut, "node long, size long, fragment int, grams binary, component long, blocks long")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    others = F.expr("if(blocks = 1, array(0L), filter(sequence(0L, blocks - 1), x -> x != block))")
-    unit = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
-    units = (
-        parts.withColumn("block", block)
-        .withColumn("other", F.explode(others))
-        .select(unit.alias("unit"), "fragment", "node", "size", "grams")
+                parts = np.split(own, np.searchsorted(own, edges))
+                rows += [(node, int(sizes[i]), k, part.tobytes()) for k, part in enumerate(parts)]
+            kinds = {"node": pa.int64(), "size": pa.int64(), "fragment": pa.int32(), "grams": pa.binary()}
+            columns = list(zip(*rows, strict=True)) if rows else [[] for _ in kinds]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=True)], names=list(kinds))
+
+    texts = docs.join(wanted, "doc_id").select("text", "node")
+    return texts.mapInArrow(cut, "node long, size long, fragment int, grams binary")
+
+
+def _meetings(near: DataFrame) -> DataFrame:
+    """Which nodes are compared with each other: those of the same ``unit``.
+
+    ``near`` has ``node, component, apart``. In each neighbourhood those that
+    stand apart meet all others, and the others those of their own block.
+    """
+    sizes = near.groupBy("component").agg(
+        F.ceil(F.count("*") / BLOCK).alias("blocks"),
+        F.greatest(F.lit(1), F.ceil(F.count_if("apart") / BLOCK)).alias("apart_blocks"),
     )
+    block, apart_block = (F.pmod(F.xxhash64("node", F.lit(seed)), F.col(n)) for seed, n in ((1, "blocks"), (2, "apart_blocks")))
+
+    def each(count: str, unit) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), unit)
+
+    own = each("apart_blocks", lambda other: F.xxhash64("component", block, other))
+    all_ = each("blocks", lambda other: F.xxhash64("component", other, apart_block))
+    units = F.when(F.col("apart"), F.array_union(own, all_)).otherwise(F.array_distinct(own))
+    return near.join(sizes, "component").select("node", F.explode(units).alias("unit"))
+
+
+def _compared(sets: DataFrame, near: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the nodes that meet."""
+    units = sets.join(_meetings(near), "node").select("unit", "fragment", "node", "size", "grams")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _units(batches, percent):

@@ -1,11 +1,13 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from equimeans.llm import ngram_join
 from equimeans.llm.components import connected
-from equimeans.llm.ngram_join import SMALL_SET, near_duplicates, set_prints
+from equimeans.llm.ngram_join import COUNTERS, SMALL_SET, beginning_prints, near_duplicates
 
 
 def brute_force(rows):
@@ -13,13 +15,12 @@ def brute_force(rows):
     for doc, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
         sets[doc] = {tuple(words[k : k + 4]) for k in range(len(words) - 3)} or ({tuple(words)} if words else set())
+    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     label = {doc: doc for doc in sets}
     for _turn in sets:
         before = dict(label)
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    label[a] = label[b] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
         if label == before:
             break
     return {doc: (len(sets[doc]), label[doc]) for doc in sets}
@@ -41,6 +42,34 @@ def test_groups_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows)
 
 
+def test_copies_in_a_large_group_are_compared_few_times(spark, monkeypatch):
+    """Chained near copies of one text, with some texts that only share a part with them."""
+    rows_met = []
+    meetings = ngram_join._meetings
+
+    def counted(near):
+        met = meetings(near)
+        rows_met.append(met.count())
+        return met
+
+    monkeypatch.setattr(ngram_join, "_meetings", counted)
+    monkeypatch.setattr(ngram_join, "BLOCK", 32)
+    monkeypatch.setattr(ngram_join, "REPRESENTATIVES", 8)
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(120)]
+    rows = []
+    for k in range(600):
+        text = list(base)
+        for at in rng.sample(range(120), rng.choice([1, 1, 1, 2])):
+            text[at] = f"x{rng.randrange(9)}"
+        if k % 40 == 0:
+            text[60:] = [f"y{k % 200}-{j}" for j in range(60)]
+        rows.append((k, " ".join(text)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows)
+    assert len(rows_met) == 2 and sum(rows_met) < 4 * len(rows)
+
+
 def test_odd_rows_and_an_empty_table(odd, empty):
     found = sorted(((r.doc_id or 0, r.n_shingles, r.component_id) for r in near_duplicates(odd).collect()), key=str)
     assert len(found) == odd.count()
@@ -59,6 +88,7 @@ def test_components_of_chains_stars_and_loops(spark):
 @pytest.mark.parametrize("percent", [80, 85])
 def test_small_linked_sets_always_have_a_print_in_common(percent):
     rng = np.random.default_rng(percent)
+    common = rng.integers(0, 9, COUNTERS)
     for _pair in range(20_000):
         small = int(rng.integers(1, SMALL_SET + 1))
         large = int(rng.integers(small, 100 * small // percent + 1))
@@ -67,4 +97,4 @@ def test_small_linked_sets_always_have_a_print_in_common(percent):
             continue
         grams = rng.integers(0, 2**64, small + large - shared, dtype=np.uint64)
         a, b = np.sort(grams[:small]), np.sort(grams[small - shared :])
-        assert np.isin(set_prints(a, percent), set_prints(b, percent)).any(), (small, large, shared)
+        assert np.isin(beginning_prints(a, percent, common), beginning_prints(b, percent, common)).any(), (small, large, shared)
