@@ -16,9 +16,8 @@ Documents with the same set stand for one node throughout. Pairs are counted
 in blocks of a neighbourhood inside the tasks and never become rows: a block
 hands on only enough links to connect what is linked. A large neighbourhood is
 compared with a few representatives first, which connects nearly all copies of
-one text. Only documents that agree somewhere and are still in different groups
-are compared after that, so the work grows with the number of copies and not
-with its square.
+one text. After that, all are compared only with the documents outside the
+largest group, so the work does not grow with the square of the copies.
 """
 
 from __future__ import annotations
@@ -51,13 +50,16 @@ FEWEST_FRAGMENTS = 32
 
 #: N-grams of the largest set whose links are found by the beginning of the
 #: order, and n-grams there on which two sets must agree.
-SMALL_SET, AGREED = 60, 3
+SMALL_SET, AGREED = 60, 2
 
 #: Counters of how common n-grams are; several n-grams share one.
 COUNTERS = 1 << 18
 
 _COLUMNS = 4096
 
+#: Nodes whose texts are looked up without moving all texts, at most (16 bytes each).
+SENT_NODES = 2_000_000
+
 #: Sets that a task remembers, so as not to describe copies again.
 _REMEMBERED = 1_000_000
 
@@ -253,25 +255,20 @@ def _agreeing(prints: DataFrame) -> DataFrame:
 
 def _linked(docs: DataFrame, described: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all linked nodes, from exact overlaps."""
-    prints = stage(_prints(described, percent), "prints")
-    near = connected(_agreeing(prints))
+    near = stage(connected(_agreeing(_prints(described, percent))), "neighbours")
     sets = stage(_fragments(docs, near.join(nodes, "node").select("node", F.col("first").alias("doc_id")), width), "fragments")
     near = near.join(near.groupBy("component").agg(F.count("*").alias("members")), "component")
     chosen = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / REPRESENTATIVES)) == 0
     links = stage(_compared(sets, near.select("node", "component", chosen.alias("apart")), percent), "links")
 
     # Neighbourhoods of one block have been compared in full.
-    large = near.where(F.col("members") > BLOCK).select("node")
+    large = near.where(F.col("members") > BLOCK)
     if large.isEmpty():
         return links
     groups = connected(links).select("node", F.col("component").alias("group"))
-    undecided = prints.join(large, "node").distinct().join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    undecided = stage(undecided, "undecided")
-    mixed = undecided.groupBy("print").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed").select("print")
-    near = connected(_agreeing(undecided.join(mixed, "print").select("print", "node")))
-    near = near.join(undecided.select("node", "group").distinct(), "node")
-    largest = near.groupBy("component", "group").count().groupBy("component").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-    rest = near.join(largest, "component").select("node", "component", (F.col("group") != F.col("largest")).alias("apart"))
+    large = large.join(groups, "node", "left").select("node", "component", F.coalesce("group", "node").alias("group"))
+    largest = large.groupBy("component", "group").count().groupBy("component").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    rest = large.join(largest, "component").select("node", "component", (F.col("group") != F.col("largest")).alias("apart"))
     return links.union(_compared(sets, rest, percent))
 
 
@@ -293,7 +290,8 @@ def _fragments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             columns = list(zip(*rows, strict=True)) if rows else [[] for _ in kinds]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=True)], names=list(kinds))
 
-    texts = docs.join(wanted, "doc_id").select("text", "node")
+    few = wanted.limit(SENT_NODES + 1).count() <= SENT_NODES
+    texts = docs.join(F.broadcast(wanted) if few else wanted, "doc_id").select("text", "node")
     return texts.mapInArrow(cut, "node long, size long, fragment int, grams binary")
 
 
