@@ -211,58 +211,3 @@ def partial_stats_batches(batches, book: ModelBook, exact: bool):
                     ],
                     names=LONG_FIELDS,
                 )
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser on uint64, for reproducible per-row draws."""
-    x = x.astype(np.uint64)
-    x ^= x >> np.uint64(30)
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
-    x *= np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
-    return x
-
-
-def uniform_draws(row_hash: np.ndarray, seed: int, salt: int) -> np.ndarray:
-    """Uniform numbers in (0, 1) from a per-row hash, a seed and a salt."""
-    with np.errstate(over="ignore"):
-        base = row_hash.astype(np.int64).view(np.uint64)
-        key = _mix(base ^ _mix(np.full(1, (seed * 1_000_003 + salt) & 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)))
-    return ((key >> np.uint64(11)).astype(np.float64) + 0.5) / float(2**53)
-
-
-SAMPLE_FIELDS = ["model_id", "features"]
-
-
-def sample_batches(batches, book: ModelBook, costs: dict[int, float], factors: dict[int, float], seeds: dict[int, int], salt: int):
-    """k-means|| oversampling: keep each point for a model with probability
-    ``min(1, factor * d^2 / cost)``, d being its distance to the model's current
-    candidates. Draws come from the row hash, so they ignore partitioning."""
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        set_ids = batch.column("set_id").to_numpy(zero_copy_only=False)
-        features = batch.column("features")
-        hashes = batch.column("row_hash").to_numpy(zero_copy_only=False)
-        for _set_id, rows, models in _rows_by_set(set_ids, book.by_set):
-            dim = models[0].centers.shape[1]
-            pts = _features_matrix(features, rows, dim)
-            for m in models:
-                cost = costs.get(m.model_id, 0.0)
-                if cost <= 0.0:
-                    continue
-                _, d = nearest(pts, m.centers, True)
-                u = uniform_draws(hashes[rows], seeds[m.model_id], salt)
-                keep = np.nonzero(u < factors[m.model_id] * d / cost)[0]
-                if len(keep) == 0:
-                    continue
-                chosen = pts[keep]
-                offsets = pa.array(np.arange(len(keep) + 1, dtype=np.int32) * dim)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(keep), m.model_id, dtype=np.int64)),
-                        pa.ListArray.from_arrays(offsets, pa.array(chosen.ravel())),
-                    ],
-                    names=SAMPLE_FIELDS,
-                )

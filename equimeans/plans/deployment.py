@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from collections.abc import Sequence
 from functools import cached_property
@@ -14,7 +15,7 @@ from equimeans.functions.kernels import ModelBook
 from equimeans.operators.assign import collect_book, usable_centres
 from equimeans.sources.points import set_dims, valid_points
 from equimeans.sources.tables import read_table
-from equimeans.workspace import files_fingerprint
+from equimeans.workspace import files_fingerprint, output_path
 
 
 # Collected centre sets, per Spark application and identity of the input files.
@@ -32,6 +33,11 @@ class Deployment:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
+    def output_path(self, name: str) -> str:
+        """Where a job keeps its table ``name`` for this folder."""
+        folder = hashlib.sha1(self.base_dir.encode()).hexdigest()[:12]
+        return output_path(self.spark, f"{name}/{folder}")
+
     @cached_property
     def point_sets(self) -> DataFrame:
         return self.table("point_sets")

@@ -18,7 +18,6 @@ from equimeans.operators.counts import group_counts
 from equimeans.operators.stats import fair_objective
 from equimeans.plans.deployment import Deployment
 from equimeans.plans.fit import FAIR, STANDARD, FitOutcome, fit_lloyd, outcome_frame, trace_frame
-from equimeans.workspace import output_path
 
 # Rounds of the fair fit, and the most rounds of the standard fit.
 FIT_ROUNDS = 10
@@ -26,19 +25,20 @@ FIT_ROUNDS = 10
 STANDARD_TOL = 1e-4
 
 
-def store_by_centre_set(df: DataFrame, name: str, ids: list[int]) -> DataFrame:
-    """Write ``df`` partitioned by ``center_set_id``, replacing only the
-    partitions it contains, and read back the rows of ``ids``."""
-    spark = df.sparkSession
-    path = output_path(spark, name)
+def store_by_centre_set(df: DataFrame, name: str, dep: Deployment) -> str:
+    """Write ``df`` partitioned by ``center_set_id`` and return the table's path.
+
+    Only the partitions that ``df`` contains are replaced. Every input folder has
+    its own table, so that jobs on one leave the results of others as they are.
+    """
+    path = dep.output_path(name)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("center_set_id")
         .parquet(path)
     )
-    stored = spark.read.parquet(path).withColumn("center_set_id", F.col("center_set_id").cast("bigint"))
-    return stored.where(F.col("center_set_id").isin(ids))
+    return path
 
 
 def fit_centre_sets(dep: Deployment, rule: str, record: bool = False, rounds: int = FIT_ROUNDS) -> FitOutcome:
@@ -63,24 +63,22 @@ def _centres(spark: SparkSession, outcome: FitOutcome) -> DataFrame:
     )
 
 
-def _ids(dep: Deployment) -> list[int]:
-    return sorted(dep.model_sets())
-
-
 def standard_kmeans_from_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label-blind Lloyd from each centre set; final centres are stored per centre set."""
     dep = Deployment(spark, base_dir)
     out = fit_centre_sets(dep, STANDARD)
-    stored = store_by_centre_set(_centres(spark, out), "standard_centres", _ids(dep))
-    return stored.select("center_set_id", "cluster", "center")
+    centres = _centres(spark, out)
+    store_by_centre_set(centres, "standard_centres", dep)
+    return centres
 
 
 def fair_kmeans_from_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exactly ten fair rounds from each centre set; final centres are stored per centre set."""
     dep = Deployment(spark, base_dir)
     out = fit_centre_sets(dep, FAIR)
-    stored = store_by_centre_set(_centres(spark, out), "fair_centres", _ids(dep))
-    return stored.select("center_set_id", "cluster", "center")
+    centres = _centres(spark, out)
+    store_by_centre_set(centres, "fair_centres", dep)
+    return centres
 
 
 def fair_kmeans_trace(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,8 +96,9 @@ def _assign_model(spark: SparkSession, base_dir: str, rule: str, name: str) -> D
     assigned = assign_nearest(dep.valid, out.book, ["point_id", "grp"]).select(
         F.col("model_id").alias("center_set_id"), "point_id", "grp", "cluster", "sq_dist"
     )
-    stored = store_by_centre_set(assigned, name, _ids(dep))
-    return stored.select("center_set_id", "point_id", "grp", "cluster", "sq_dist")
+    stored = spark.read.parquet(store_by_centre_set(assigned, name, dep))
+    stored = stored.withColumn("center_set_id", F.col("center_set_id").cast("bigint"))
+    return stored.where(F.col("center_set_id").isin(sorted(dep.model_sets()))).select(*assigned.columns)
 
 
 def assign_fair_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,8 +163,8 @@ def compare_clusterings(spark: SparkSession, base_dir: str) -> DataFrame:
         "phi_fair double, phi_ab_standard double, phi_ab_fair double"
     )
     report = spark.createDataFrame(rows, schema)
-    stored = store_by_centre_set(report, "compare_clusterings", _ids(dep))
-    return stored.select(*report.columns)
+    store_by_centre_set(report, "compare_clusterings", dep)
+    return report
 
 
 # Partition counts timed by the scaling job, as multiples of what the points are read in.

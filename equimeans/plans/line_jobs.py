@@ -159,6 +159,5 @@ def compare_clusterings_text(spark: SparkSession, base_dir: str) -> DataFrame:
         rows.append((cs, set_id, c.n, c.n_a, c.n_b, st[0], fa[0]))
     schema = "center_set_id bigint, set_id bigint, n bigint, n_a bigint, n_b bigint, phi_standard double, phi_fair double"
     report = spark.createDataFrame(rows, schema)
-    ids = [r[0] for r in rows]
-    stored = store_by_centre_set(report, "compare_clusterings_text", ids)
-    return stored.select(*report.columns)
+    store_by_centre_set(report, "compare_clusterings_text", dep)
+    return report

@@ -35,12 +35,17 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """A new folder name for an intermediate table in the shared checkpoint folder."""
+    return f"{work_dir(spark)}/equimeans/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to a new shared folder and return the table as stored.
 
     What reads it repeats none of its work, and it outlives the executors that made it.
     """
-    path = f"{work_dir(df.sparkSession)}/equimeans/{name}-{uuid.uuid4().hex}"
+    path = new_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

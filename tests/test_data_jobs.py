@@ -36,11 +36,11 @@ def test_generated_mixtures_are_written_by_output_path(spark, base):
     specs = Deployment(spark, base).table("mixture_specs")
     named = specs.where("output_path is not null").groupBy("output_path").agg(F.max("spec_id").alias("spec_id"))
     wanted = points.join(named, "spec_id").groupBy("output_path").count().collect()
-    path = output_path(spark, "mixtures/files")
-    written = spark.read.text(path).groupBy("output_path").count().collect()
-    assert wanted and {tuple(r) for r in written} == {tuple(r) for r in wanted}
-    data_jobs.generate_mixtures(spark, base)
-    assert spark.read.text(path).count() == sum(r["count"] for r in wanted)
+    files = output_path(spark, "mixtures/files")
+    assert wanted
+    for _run in range(2):
+        assert all(spark.read.text(f"{files}/{r.output_path}").count() == r["count"] for r in wanted)
+        data_jobs.generate_mixtures(spark, base)
 
 
 def test_seeded_fits_give_the_centres_of_every_set(spark, base):

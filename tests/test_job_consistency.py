@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from equimeans.plans import centre_jobs, fit_jobs, line_jobs, point_jobs, seeded_jobs
+from equimeans.plans import centre_jobs, data_jobs, fit_jobs, line_jobs, point_jobs, seeded_jobs
 from equimeans.plans.deployment import Deployment
 
 
@@ -68,3 +68,22 @@ def test_fast_objective_close_to_exact(spark, base):
     for k, r in exact.items():
         assert fast[k].phi == pytest.approx(r.phi, rel=1e-6)
         assert (fast[k].set_id, fast[k].k) == (r.set_id, r.k)
+
+
+def test_results_outlive_runs_on_other_folders(spark, base, tmp_path):
+    sets = [r.set_id for r in Deployment(spark, base).center_sets.groupBy("set_id").count().orderBy("set_id").take(4)]
+    folders = []
+    for k, own in enumerate((sets[:2], sets[2:])):
+        folders.append(str(tmp_path / f"part-{k}"))
+        for name in ("points", "point_sets", "center_sets", "point_lines"):
+            rows = spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+            rows.where(rows.set_id.isin(own)).coalesce(1).write.parquet(f"{folders[k]}/{name}.parquet")
+    jobs = (
+        fit_jobs.standard_kmeans_from_centres, fit_jobs.fair_kmeans_from_centres, fit_jobs.assign_standard_model,
+        fit_jobs.assign_fair_model, fit_jobs.compare_clusterings, line_jobs.compare_clusterings_text, data_jobs.write_points_text,
+    )
+    for job in jobs:
+        results = [job(spark, folder) for folder in folders]
+        key = "center_set_id" if "center_set_id" in results[0].columns else "set_id"
+        first, second = ({r[key] for r in result.select(key).distinct().collect()} for result in results)
+        assert first and second and not first & second, job.__name__
