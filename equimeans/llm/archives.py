@@ -62,7 +62,7 @@ def write_packages(records: DataFrame, folder: str) -> DataFrame:
         if first is None:
             return
         path = f"{folder}/{uuid.uuid4().hex}.zip"
-        store, name = fs.FileSystem.from_uri(path)
+        store, name = _store(path)
         store.create_dir(name.rpartition("/")[0], recursive=True)
         index, at = [], 0
         with store.open_output_stream(name) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
@@ -79,6 +79,12 @@ def write_packages(records: DataFrame, folder: str) -> DataFrame:
     return stage(records.mapInArrow(write, "path string, records long"), "packages")
 
 
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path in it; Hadoop's names for S3 mean S3."""
+    scheme, colon, rest = path.partition("://")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}{colon}{rest}")
+
+
 def _compressed(data: bytes) -> bytes:
     return zlib.compress(data, 6, 31)
 
@@ -134,7 +140,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = _store(path)
                 with store.open_input_file(name) as source:
                     start, records = locate(source)
                 cut: dict[int, list[int]] = {}
@@ -153,7 +159,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.to_pylist():
-                store, name = fs.FileSystem.from_uri(part["path"])
+                store, name = _store(part["path"])
                 with store.open_input_file(name) as source:
                     data = source.read_at(sum(part["sizes"]), part["start"])
                 at, rows = 0, []

@@ -6,7 +6,7 @@ multisets of paragraphs give equal fingerprints in any order, and a paragraph
 is added to or taken from a fingerprint without reading the document again.
 
 Lanes 0 to 3 are sums of 32-bit hashes of whole paragraphs and tell documents
-apart. Lane 4 counts the paragraphs' phrases, and each further lane packs three
+apart. Lane 4 counts the paragraphs' phrases, and each further lane holds two
 counts of the phrases that have a certain hash bit set. Documents that share
 many phrases have similar counts, which gives their likeness.
 
@@ -23,17 +23,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHOLE = 4
-_PACKED = 21
-_THREE_BITS = 1 | 1 << 21 | 1 << 42
-_COUNT = (1 << 21) - 1
+_PACKED = 31
+_TWO_BITS = 1 | 1 << 32
+_COUNT = (1 << 32) - 1
 _PHRASE_START = r"\n| (?=[^b-r])"
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as an array of integers; a null text counts as empty.
 
-    Paragraphs are the text's lines. The counts hold up to two million
-    phrases in a document.
+    Paragraphs are the text's lines. The counts hold more phrases than a string
+    can have.
     """
     known = F.coalesce(text.cast("string"), F.lit(""))
     paragraphs = F.transform(F.split(known, "\n"), lambda p: F.struct(F.xxhash64(p).alias("x"), F.xxhash64(p, F.lit(1)).alias("y")))
@@ -52,7 +52,7 @@ def fingerprint(text: Column) -> Column:
         return F.array(*(total(ps, half(name)).bitwiseAND(0xFFFFFFFF) for name in ("x", "y") for half in (low, high)))
 
     def counts(ss: Column) -> Column:
-        bits = [total(ss, lambda s, k=k: F.shiftrightunsigned(s, k).bitwiseAND(_THREE_BITS)) for k in range(_PACKED)]
+        bits = [total(ss, lambda s, k=k: F.shiftrightunsigned(s, k).bitwiseAND(_TWO_BITS)) for k in range(_PACKED)]
         return F.array(F.size(ss).cast("long"), *bits)
 
     return F.concat(F.transform(F.array(paragraphs), whole)[0], F.transform(F.array(phrases), counts)[0])
@@ -85,14 +85,14 @@ def likeness(a: Column, b: Column) -> Column:
     """
 
     def lane(packed: Column, k: int, phrases: Column) -> Column:
-        return (F.shiftrightunsigned(packed, 21 * k).bitwiseAND(_COUNT) * 2 - phrases).cast("double")
+        return (F.shiftrightunsigned(packed, 32 * k).bitwiseAND(_COUNT) * 2 - phrases).cast("double")
 
     def dot(x: Column, y: Column) -> Column:
         n, m = x[_WHOLE], y[_WHOLE]
         parts = F.zip_with(
             F.slice(x, _WHOLE + 2, _PACKED),
             F.slice(y, _WHOLE + 2, _PACKED),
-            lambda p, q: reduce(lambda s, t: s + t, (lane(p, k, n) * lane(q, k, m) for k in range(3))),
+            lambda p, q: reduce(lambda s, t: s + t, (lane(p, k, n) * lane(q, k, m) for k in range(2))),
         )
         return F.aggregate(parts, F.lit(0.0), lambda s, t: s + t)
 

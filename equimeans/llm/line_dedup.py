@@ -16,8 +16,8 @@ from equimeans.llm.staging import stage
 #: Sites on which a line must stand to be boilerplate.
 MIN_SITES = 10
 
-#: Words of the shortest line that can be boilerplate; shorter ones repeat by chance.
-MIN_WORDS = 3
+#: Lines with fewer words repeat by chance, and so must stand on ``SHORT_FACTOR`` times as many sites.
+MIN_WORDS, SHORT_FACTOR = 3, 2
 
 _SPACE = " \t\r\v\f"
 _SKETCH_BITS = 10
@@ -30,7 +30,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words:
     ``docs`` needs ``doc_id``, ``text`` and ``source`` (the site). The copy in
     the smallest ``doc_id`` stays, so no content is lost: an article copied to
     many sites stays whole in one document. Lines are compared without the white
-    space around them; lines of fewer than ``min_words`` words never go. Returns
+    space around them; lines of fewer than ``min_words`` words must stand on twice
+    as many sites, and lines without a word never go. Returns
     all rows and columns with the shortened ``text`` and with ``lines_removed``
     (which replaces a column of that name). A null text stays null; null sources
     count as one site. Rows with the same ``doc_id`` are treated alike; rows
@@ -49,16 +50,15 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, site, position, line`` (a hash) of each line with enough words."""
+    """``doc_id, site, position, line`` (a hash), ``short`` of each line with a word."""
     lines = docs.where("doc_id is not null").select(
         "doc_id",
         F.xxhash64(F.coalesce(F.col("source").cast("string"), F.lit(""))).alias("site"),
         F.posexplode(F.split("text", "\n")).alias("position", "content"),
     )
     content = F.btrim("content", F.lit(_SPACE))
-    return lines.where(F.size(F.split(content, "\\s+", min_words)) >= min_words).select(
-        "doc_id", "site", "position", F.xxhash64(content).alias("line")
-    )
+    short = F.size(F.split(content, "\\s+", min_words)) < min_words
+    return lines.where(content != "").select("doc_id", "site", "position", F.xxhash64(content).alias("line"), short.alias("short"))
 
 
 def _boilerplate(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -66,16 +66,17 @@ def _boilerplate(lines: DataFrame, min_sites: int) -> DataFrame:
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_SKETCH_BITS))).alias("sites"),
         F.min(F.struct("doc_id", "position")).alias("first"),
+        (min_sites * F.when(F.first("short"), SHORT_FACTOR).otherwise(1)).alias("needed"),
     )
-    spread = stage(spread.where(F.col("sites") >= min_sites * (1 - _MARGIN)), "line-spread")
-    near = F.col("sites") <= min_sites * (1 + _MARGIN)
+    spread = stage(spread.where(F.col("sites") >= F.col("needed") * (1 - _MARGIN)), "line-spread")
+    near = F.col("sites") <= F.col("needed") * (1 + _MARGIN)
     exact = (
-        lines.join(spread.where(near).select("line"), "line")
-        .select("line", "site")
+        lines.join(spread.where(near).select("line", "needed"), "line")
+        .select("line", "needed", "site")
         .distinct()
-        .groupBy("line")
+        .groupBy("line", "needed")
         .count()
-        .where(F.col("count") >= min_sites)
+        .where(F.col("count") >= F.col("needed"))
     )
     return spread.where(~near).select("line", "first").union(spread.join(exact, "line", "left_semi").select("line", "first"))
 

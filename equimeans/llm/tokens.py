@@ -16,6 +16,9 @@ from equimeans.llm.words import text_bytes
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The one control token that the vocabulary has; its string stands for it in texts too.
+CONTROL_TOKEN = "<|endoftext|>"
+
 #: White space beyond ASCII, which the split treats like a blank.
 _WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
@@ -35,7 +38,8 @@ def encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), lengths
+    control = {CONTROL_TOKEN: len(lengths)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=control), np.append(lengths, len(CONTROL_TOKEN))
 
 
 def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -43,8 +47,8 @@ def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
 
     The split never joins what an ASCII blank separates, so texts are cut in
     front of white space and each distinct piece is encoded once. Texts with
-    wide white space, to which this does not apply, are encoded whole. Strings
-    that look like control tokens are ordinary text.
+    wide white space, to which this does not apply, are encoded whole. The string
+    of the vocabulary's control token is that token; others are ordinary text.
     """
     encoding, lengths = encoder(path)
     texts = pc.fill_null(texts, "")
@@ -62,7 +66,7 @@ def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
         return tokens, starts
     own = [tokens[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
     for k in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
-        own[k] = encoding.encode_to_numpy(texts[k].as_py(), disallowed_special=())
+        own[k] = encoding.encode_to_numpy(texts[k].as_py(), allowed_special="all")
     return np.concatenate(own).astype(np.uint32), np.concatenate([[0], np.cumsum([len(x) for x in own])])
 
 
@@ -88,9 +92,9 @@ def _encode_pieces(pieces: pa.Array, encoding: tiktoken.Encoding, lengths: np.nd
     joined = _ASCII_SPACE[data[offsets[:-1]]] & ~_ASCII_SPACE[data[offsets[1:] - 1]]
     group = pieces.filter(pa.array(joined))
     group_data, group_offsets = text_bytes(group)
-    ids = encoding.encode_to_numpy(group_data.tobytes().decode(), disallowed_special=())
+    ids = encoding.encode_to_numpy(group_data.tobytes().decode(), allowed_special="all")
     cuts = np.searchsorted(np.concatenate([[0], np.cumsum(lengths[ids])]), group_offsets)
-    others = [encoding.encode_to_numpy(p, disallowed_special=()) for p in pieces.filter(pa.array(~joined)).to_pylist()]
+    others = [encoding.encode_to_numpy(p, allowed_special="all") for p in pieces.filter(pa.array(~joined)).to_pylist()]
     counts = np.zeros(len(pieces), dtype=np.int64)
     counts[joined], counts[~joined] = np.diff(cuts), [len(x) for x in others]
     at = np.concatenate([[0], np.cumsum(counts)])

@@ -21,6 +21,12 @@ def test_lines_on_many_sites_keep_one_copy(spark, odd, empty):
     assert line_dedup.without_boilerplate(empty).count() == 0
 
 
+def test_short_lines_need_twice_as_many_sites(spark):
+    rows = [(k, f"own words of {k}\nMenu" + ("\nRead on" if k < 15 else "") + "\n", f"site{k}") for k in range(25)]
+    got = line_dedup.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {k: text if k == 0 else text.replace("Menu\n", "") for k, text, _site in rows}
+
+
 def test_near_threshold_spread_is_exact(spark):
     rows = [(f, s) for f, sites in ((1, 199), (2, 200), (3, 201)) for s in range(sites)]
     docs = spark.createDataFrame([(1000 * f + s, f"line of family {f}", f"s{s}") for f, s in rows], "doc_id long, text string, source string")

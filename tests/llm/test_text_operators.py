@@ -36,13 +36,23 @@ def test_fingerprints_add_up_and_ignore_order(spark):
         F.length(fingerprints.as_text(a)).alias("digits"),
     ).first()
     assert got.added and got.removed and got.differ and got.null
-    assert got.same == 1.0 and 0.3 < got.near < 1.0 and got.digits == 26 * 16
+    assert got.same == 1.0 and 0.3 < got.near < 1.0 and got.digits == 36 * 16
+
+
+def test_fingerprints_count_millions_of_phrases(spark):
+    texts = spark.range(1, 3).select(F.expr("repeat('x ', cast(id as int) * 1100000)").alias("text"))
+    half, many = (r[0] for r in texts.repartition(1).select(fingerprints.fingerprint(F.col("text"))).collect())
+    assert [half[4], many[4]] == [1_100_001, 2_200_001]
+    prints = spark.createDataFrame([(half, many)], "half array<long>, many array<long>")
+    assert prints.select(fingerprints.likeness(F.col("half"), F.col("many"))).first()[0] > 0.999
 
 
 def test_encoding_equals_the_tokenizer():
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(3)
-    texts = [None, "", " ", "a  \nb"] + ["".join(rng.choices("ab '\n\t.1é\r 　", k=25)) for _ in range(500)]
+    # Among them the string of a control token, made up for the test.
+    marked = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>  y<|endoftext", "\u3000<|endoftext|> \u3000b"]
+    texts = [*marked, None, "", " ", "a  \nb"] + ["".join(rng.choices("ab '\n\t.1é\r 　", k=25)) for _ in range(500)]
     ids, at = tokens.encode(pa.array(texts), tokens.default_ranks())
     for k, text in enumerate(texts):
         assert list(ids[at[k] : at[k + 1]]) == exact.encode(text or "", add_special_tokens=False).ids
@@ -87,6 +97,24 @@ def test_line_field_separates_held_out_lines():
     assert (found == labels[300:]).mean() > 0.9
 
 
+def test_documents_get_both_kinds_of_line(spark):
+    rng = random.Random(8)
+    words = ["river", "stone", "letter", "morning", "garden", "window"]
+
+    def text(good):
+        # Made up for the test: prose with a short line that all sites have, or shouted symbols.
+        lines = [" ".join(rng.choices(words if good else ["$$$", "WIN!!"], k=12)) for _ in range(5)]
+        return "\n".join([*lines, "share this page"] if good else lines)
+
+    rows = [(k, text(k % 4 > 0), f"site{k % 30}", int(k % 4 > 0)) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, quality int")
+    field = line_labels.fit_on(docs, docs.where("doc_id < 300").select("doc_id", "quality"))
+    held_out = {r.doc_id: r for r in line_labels.judged(docs, field).where("doc_id >= 300").collect()}
+    for doc, content, _site, good in rows[300:]:
+        share = (len(content) - len("\nshare this page")) / len(content)
+        assert abs(held_out[doc].content_share - good * share) < 0.02
+
+
 def test_viterbi_finds_the_best_sequence():
     rng = np.random.default_rng(6)
     features, first = rng.normal(size=(9, 3)), np.array([0, 4, 4, 9])
