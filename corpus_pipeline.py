@@ -1,5 +1,8 @@
 """From stored documents to packed training sequences.
 
+Documents without an id leave at the first stage, as do those without text,
+which have no words to judge.
+
 Each stage takes the documents that the one before it kept, and all but the last
 return the columns of ``documents``. ``run`` writes each stage's result to the
 shared checkpoint folder and goes on from there.
@@ -20,6 +23,9 @@ from equimeans.llm.staging import stage
 #: Tokens in the mix, as a share of those that are left by then.
 MIX_SHARE = 0.8
 
+#: How often scarce documents are read at most.
+EPOCHS = 4
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are mostly content."""
@@ -35,14 +41,22 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates: 5-word shingles, similarity 0.8."""
+    """Keep the first document of each group of near duplicates: 5-word shingles, similarity 0.8.
+
+    Of equal rows with the same id one stays; documents without words all stay.
+    """
     first = near_duplicates(docs, width=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    kept = docs.join(first, "doc_id", "left_semi")
+    again = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(again, "doc_id", "left_anti").unionByName(once)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Bring domains and languages to their weights, each document read once at most."""
-    return docs.join(mixed(docs, MIX_SHARE, epochs=1).where("times > 0").select("doc_id"), "doc_id", "left_semi")
+    """Bring domains and languages to their weights; a document stands as often as it is read."""
+    times = mixed(docs, MIX_SHARE, EPOCHS).groupBy("doc_id").agg(F.max("times").alias("times")).where("times > 0")
+    read = docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
+    return read.select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
