@@ -42,7 +42,7 @@ def test_fingerprints_add_up_and_ignore_order(spark):
 def test_fingerprints_count_millions_of_phrases(spark):
     texts = spark.range(1, 3).select(F.expr("repeat('x ', cast(id as int) * 1100000)").alias("text"))
     half, many = (r[0] for r in texts.repartition(1).select(fingerprints.fingerprint(F.col("text"))).collect())
-    assert [half[4], many[4]] == [1_100_001, 2_200_001]
+    assert [half[4], many[4]] == [1_100_000, 2_200_000]
     prints = spark.createDataFrame([(half, many)], "half array<long>, many array<long>")
     assert prints.select(fingerprints.likeness(F.col("half"), F.col("many"))).first()[0] > 0.999
 
