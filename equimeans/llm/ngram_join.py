@@ -57,8 +57,9 @@ COUNTERS = 1 << 18
 
 _COLUMNS = 4096
 
-#: Nodes whose texts are looked up without moving all texts, at most (16 bytes each).
-SENT_NODES = 2_000_000
+#: Rows of the longest table of nodes (16 bytes each) that is sent to every task,
+#: so that texts and n-grams need not be moved to be joined with it.
+SENT_NODES = 1_000_000
 
 #: Sets that a task remembers, so as not to describe copies again.
 _REMEMBERED = 1_000_000
@@ -113,7 +114,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
         .select("node", "first", "rows", F.coalesce("component", "node").alias("component"))
     )
     smallest = roots.groupBy("component").agg(F.min("first").alias("component_id"), F.sum("rows").alias("members"))
-    labels = stage(roots.join(smallest.where("members > 1"), "component").select("node", "component_id"), "labels")
+    labels = _sent(roots.join(smallest.where("members > 1"), "component").select("node", "component_id"))
     return (
         described.select("doc_id", "n_shingles", "node")
         .join(labels, "node", "left")
@@ -272,6 +273,12 @@ def _linked(docs: DataFrame, described: DataFrame, nodes: DataFrame, width: int,
     return links.union(_compared(sets, rest, percent))
 
 
+def _sent(table: DataFrame) -> DataFrame:
+    """Store a table of nodes and send it to every task if it is short enough."""
+    table = stage(table, "nodes")
+    return F.broadcast(table) if table.count() <= SENT_NODES else table
+
+
 def _fragments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The n-grams of the ``wanted`` nodes in each fragment of the order: ``node, size, fragment, grams``."""
 
@@ -290,8 +297,7 @@ def _fragments(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             columns = list(zip(*rows, strict=True)) if rows else [[] for _ in kinds]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=True)], names=list(kinds))
 
-    few = wanted.limit(SENT_NODES + 1).count() <= SENT_NODES
-    texts = docs.join(F.broadcast(wanted) if few else wanted, "doc_id").select("text", "node")
+    texts = docs.join(_sent(wanted), "doc_id").select("text", "node")
     return texts.mapInArrow(cut, "node long, size long, fragment int, grams binary")
 
 
@@ -318,7 +324,7 @@ def _meetings(near: DataFrame) -> DataFrame:
 
 def _compared(sets: DataFrame, near: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between the nodes that meet."""
-    units = sets.join(_meetings(near), "node").select("unit", "fragment", "node", "size", "grams")
+    units = sets.join(_sent(_meetings(near)), "node").select("unit", "fragment", "node", "size", "grams")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _units(batches, percent):

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 4 << 20
 
 #: Words hashed at once, which bounds the memory that a long text takes.
-HASHED_WORDS = 400_000
+HASHED_WORDS = 100_000
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BASE = 0x9E3779B97F4A7C15
