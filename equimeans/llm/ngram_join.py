@@ -40,7 +40,7 @@ from equimeans.shipping import ship_package
 COUNTED_FRAGMENTS = 8
 
 #: Documents in a block, and representatives of a neighbourhood that each of its blocks meets.
-BLOCK, REPRESENTATIVES = 256, 32
+BLOCK, REPRESENTATIVES = 1024, 32
 
 #: Ratio between the set sizes at which the fine cut changes.
 SIZE_STEP = 1.6
@@ -308,17 +308,22 @@ def _meetings(near: DataFrame) -> DataFrame:
     stand apart meet all others, and the others those of their own block.
     """
     sizes = near.groupBy("component").agg(
-        F.ceil(F.count("*") / BLOCK).alias("blocks"),
+        F.ceil(F.count_if(~F.col("apart")) / BLOCK).alias("blocks"),
         F.greatest(F.lit(1), F.ceil(F.count_if("apart") / BLOCK)).alias("apart_blocks"),
     )
-    block, apart_block = (F.pmod(F.xxhash64("node", F.lit(seed)), F.col(n)) for seed, n in ((1, "blocks"), (2, "apart_blocks")))
+    block, apart_block = (F.pmod(F.xxhash64("node"), F.col(n)) for n in ("blocks", "apart_blocks"))
 
     def each(count: str, unit) -> Column:
-        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), unit)
+        numbers = F.filter(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda k: k < F.col(count))
+        return F.transform(numbers, unit)
 
-    own = each("apart_blocks", lambda other: F.xxhash64("component", block, other))
-    all_ = each("blocks", lambda other: F.xxhash64("component", other, apart_block))
-    units = F.when(F.col("apart"), F.array_union(own, all_)).otherwise(F.array_distinct(own))
+    def pair(kind: str, one: Column, other: Column) -> Column:
+        return F.xxhash64("component", F.lit(kind), one, other)
+
+    among = each("apart_blocks", lambda other: pair("apart", F.least(other, apart_block), F.greatest(other, apart_block)))
+    across = each("blocks", lambda other: pair("across", other, apart_block))
+    own = each("apart_blocks", lambda other: pair("across", block, other))
+    units = F.when(F.col("apart"), F.concat(among, across)).otherwise(own)
     return near.join(sizes, "component").select("node", F.explode(units).alias("unit"))
 
 
