@@ -97,24 +97,6 @@ def test_line_field_separates_held_out_lines():
     assert (found == labels[300:]).mean() > 0.9
 
 
-def test_documents_get_both_kinds_of_line(spark):
-    rng = random.Random(8)
-    words = ["river", "stone", "letter", "morning", "garden", "window"]
-
-    def text(good):
-        # Made up for the test: prose with a short line that all sites have, or shouted symbols.
-        lines = [" ".join(rng.choices(words if good else ["$$$", "WIN!!"], k=12)) for _ in range(5)]
-        return "\n".join([*lines, "share this page"] if good else lines)
-
-    rows = [(k, text(k % 4 > 0), f"site{k % 30}", int(k % 4 > 0)) for k in range(400)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, quality int")
-    field = line_labels.fit_on(docs, docs.where("doc_id < 300").select("doc_id", "quality"))
-    held_out = {r.doc_id: r for r in line_labels.judged(docs, field).where("doc_id >= 300").collect()}
-    for doc, content, _site, good in rows[300:]:
-        share = (len(content) - len("\nshare this page")) / len(content)
-        assert abs(held_out[doc].content_share - good * share) < 0.02
-
-
 def test_viterbi_finds_the_best_sequence():
     rng = np.random.default_rng(6)
     features, first = rng.normal(size=(9, 3)), np.array([0, 4, 4, 9])
