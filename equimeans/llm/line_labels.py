@@ -17,17 +17,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equimeans.llm.staging import stage
 from equimeans.llm.words import mix, text_bytes, text_chunks, window_hashes, word_hashes, word_spans
 from equimeans.shipping import ship_package
 
 #: Labelled documents that the field is fitted on, at most.
 TRAINING_DOCS = 3000
 
+#: Sites that have a line before it counts as boilerplate in the sample.
+MIN_SITES = 10
+
+#: Lines of the sample that are looked up without moving all lines, at most (8 bytes each).
+SENT_LINES = 1_000_000
+
 #: Share of a document's bytes that must lie in content lines.
 CONTENT_SHARE = 0.5
 
 #: Features of a line.
-FEATURES = 11
+FEATURES = 14
 
 _WINDOW = 8
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -39,7 +46,7 @@ _FIRST_BYTES = (np.arange(256) & 0xC0) != 0x80
 
 @dataclass
 class LineField:
-    """Weights of the field: ``emit[label, feature]`` and ``step[before, after]``; label 1 is content."""
+    """Weights of the field: ``emit[label, feature]`` and ``step[before, after]``; the labels are boilerplate, content and junk."""
 
     emit: np.ndarray
     step: np.ndarray
@@ -47,12 +54,13 @@ class LineField:
 
 @dataclass
 class Measures:
-    """Counts of each document, and features and sizes of its lines with words."""
+    """Counts of each document, and of its lines with words the features, sizes and numbers (from 0)."""
 
     docs: dict[str, np.ndarray]
     features: np.ndarray
     sizes: np.ndarray
     first: np.ndarray
+    numbers: np.ndarray
 
 
 def measure(texts: pa.Array) -> Measures:
@@ -93,6 +101,11 @@ def measure(texts: pa.Array) -> Measures:
 
     size = np.maximum(closed - begin, 1)
     count = np.maximum(by_line(np.ones(len(starts))), 1)
+    inner = np.searchsorted(doc_of_line, np.arange(len(words) + 1))
+    starts_text, ends_text = np.zeros((2, len(held)))
+    starts_text[inner[:-1][np.diff(inner) > 1]] = 1
+    ends_text[inner[1:][np.diff(inner) > 1] - 1] = 1
+    mean = (np.bincount(doc_of_line, weights=size, minlength=len(words)) / np.maximum(np.diff(inner), 1))[doc_of_line]
     stutter = np.concatenate([[False], hashes[1:] == hashes[:-1]]) if len(hashes) else np.zeros(0, bool)
     features = np.stack(
         [
@@ -107,6 +120,9 @@ def measure(texts: pa.Array) -> Measures:
             by_line(stutter) / count,
             copy.astype(float),
             by_line((ends - starts == 1) & _SYMBOLS[data[starts]]) / count,
+            starts_text,
+            ends_text,
+            size / np.maximum(mean, 1) / 2,
         ],
         axis=1,
     )
@@ -118,7 +134,8 @@ def measure(texts: pa.Array) -> Measures:
         "n_dup_lines": np.bincount(doc_of_line[copy], minlength=len(words)),
         "n_repeat_words": np.bincount(doc_of_word[covered], minlength=len(words)),
     }
-    return Measures(docs, np.minimum(features, 5), size, np.searchsorted(doc_of_line, np.arange(len(words) + 1)))
+    numbers = held - np.searchsorted(lines, offsets[:-1])[doc_of_line]
+    return Measures(docs, np.minimum(features, 5), size, inner, numbers)
 
 
 def _repeated(keys: np.ndarray) -> np.ndarray:
@@ -145,8 +162,8 @@ def _steps(first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def viterbi(field: LineField, features: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The best label of each line; document ``i`` has lines ``first[i]`` to ``first[i + 1]``."""
     scores = features @ field.emit.T
-    back = np.zeros((len(features), 2), dtype=np.int8)
-    best = np.zeros((len(first) - 1, 2))
+    back = np.zeros((len(features), len(field.emit)), dtype=np.int8)
+    best = np.zeros((len(first) - 1, len(field.emit)))
     for place, (docs, lines) in enumerate(_steps(first)):
         if place:
             paths = best[docs][:, :, None] + field.step
@@ -167,28 +184,29 @@ def fit(features: np.ndarray, first: np.ndarray, labels: np.ndarray, rounds: int
     The weights start at zero, so the same data always gives the same field.
     """
     steps = list(_steps(first))
-    wanted = np.eye(2)[labels]
-    weights = np.zeros((features.shape[1] + 2, 2))
+    kinds = int(labels.max()) + 1
+    wanted = np.eye(kinds)[labels]
+    weights = np.zeros((features.shape[1] + kinds, kinds))
     mean = np.zeros_like(weights)
     square = np.zeros_like(weights)
     documents = max(1, len(first) - 1)
-    moves = np.zeros((2, 2))
+    moves = np.zeros((kinds, kinds))
     for (_docs, before), (_same, after) in zip(steps, steps[1:], strict=False):
         moves += wanted[before[: len(after)]].T @ wanted[after]
     for turn in range(1, rounds + 1):
-        emit, step = weights[:-2].T, weights[-2:]
+        emit, step = weights[:-kinds].T, weights[-kinds:]
         scores = features @ emit.T
         ahead, behind = np.zeros_like(scores), np.zeros_like(scores)
         for k, (_docs, lines) in enumerate(steps):
             ahead[lines] = scores[lines]
             if k:
                 ahead[lines] += np.logaddexp.reduce(ahead[lines - 1][:, :, None] + step, axis=1)
-        expected = np.zeros((2, 2))
+        expected = np.zeros((kinds, kinds))
         for _docs, lines in reversed(steps[1:]):
             after = scores[lines] + behind[lines]
             behind[lines - 1] = np.logaddexp.reduce(step + after[:, None, :], axis=2)
             joint = ahead[lines - 1][:, :, None] + step + after[:, None, :]
-            total = np.logaddexp.reduce(joint.reshape(-1, 4), axis=1)
+            total = np.logaddexp.reduce(joint.reshape(-1, kinds**2), axis=1)
             expected += np.exp(joint - total[:, None, None]).sum(axis=0)
         chances = ahead + behind
         chances = np.exp(chances - np.logaddexp.reduce(chances, axis=1)[:, None])
@@ -196,39 +214,75 @@ def fit(features: np.ndarray, first: np.ndarray, labels: np.ndarray, rounds: int
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         weights = weights + 0.1 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
-    return LineField(weights[:-2].T, weights[-2:])
+    return LineField(weights[:-kinds].T, weights[-kinds:])
 
 
-def fit_on(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> LineField:
+def fit_on(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS, min_sites: int = MIN_SITES) -> LineField:
     """Fit the field on at most ``limit`` labelled documents, chosen by a hash of their ids.
 
-    ``labels`` has ``doc_id`` and ``quality``. Lines of good documents count as
-    content, those of bad documents as boilerplate. Both kinds get half of the
-    sample, so that rare bad documents are seen. Without labels of both kinds
+    ``labels`` has ``doc_id`` and ``quality``. Lines of bad documents are junk.
+    Those of good ones are boilerplate if they stand on ``min_sites`` sources or
+    more, beside different lines, and else content. Good and bad documents get half of the
+    sample each, so that rare bad ones are seen. Without labels of both kinds
     every line counts as content.
     """
     ship_package(docs.sparkSession)
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("quality") == q).orderBy(order, "doc_id").limit(limit // 2) for q in (0, 1)]
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "quality")
+    site = F.col("source").cast("string") if "source" in docs.columns else F.lit("")
+    docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce(site, F.lit(""))).alias("site"))
+    sample = stage(docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), "labelled")
+    texts = sample.join(_repeated_lines(docs, sample, min_sites), "doc_id", "left").select("text", "quality", "repeated")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             found = measure(batch.column("text"))
-            rows = [found.features[a:b].ravel() for a, b in zip(found.first[:-1], found.first[1:], strict=True)]
-            yield pa.record_batch({"quality": batch.column("quality"), "features": pa.array(rows, pa.list_(pa.float64()))})
+            spans = list(zip(found.first[:-1], found.first[1:], strict=True))
+            rows = [found.features[a:b].ravel() for a, b in spans]
+            content = [
+                np.where(good, ~np.isin(found.numbers[a:b], repeated or []), 2)
+                for (a, b), good, repeated in zip(spans, batch.column("quality").to_pylist(), batch.column("repeated").to_pylist(), strict=True)
+            ]
+            yield pa.record_batch(
+                {
+                    "quality": batch.column("quality"),
+                    "features": pa.array(rows, pa.list_(pa.float64())),
+                    "content": pa.array(content, pa.list_(pa.int32())),
+                }
+            )
 
-    rows = texts.mapInArrow(describe, "quality int, features array<double>").toArrow()
+    rows = texts.mapInArrow(describe, "quality int, features array<double>, content array<int>").toArrow()
     rows = rows.filter(pc.greater(pc.list_value_length(rows["features"]), 0)).combine_chunks()
     quality = rows["quality"].to_numpy()
     if len(np.unique(quality)) < 2:
         return LineField(np.eye(2, FEATURES)[::-1], np.zeros((2, 2)))
     lengths = pc.list_value_length(rows["features"]).to_numpy() // FEATURES
     order = np.lexsort((lengths, quality))
-    values = pc.list_flatten(rows["features"].take(pa.array(order))).to_numpy().reshape(-1, FEATURES)
-    first = np.concatenate([[0], np.cumsum(lengths[order])])
-    return fit(values, first, np.repeat(quality[order], lengths[order]))
+    values, content = (pc.list_flatten(rows[c].take(pa.array(order))).to_numpy() for c in ("features", "content"))
+    return fit(values.reshape(-1, FEATURES), np.concatenate([[0], np.cumsum(lengths[order])]), content)
+
+
+def _repeated_lines(docs: DataFrame, sample: DataFrame, min_sites: int) -> DataFrame:
+    """``doc_id, repeated``: numbers of the sample's lines that many sites have, each beside lines of its own.
+
+    A line of an article that was copied whole has the same neighbours everywhere.
+    """
+
+    def lines(table: DataFrame) -> DataFrame:
+        split = table.select("doc_id", "site", F.split("text", "\n").alias("lines"))
+        hashed = split.select("doc_id", "site", F.transform("lines", lambda x: F.xxhash64(F.btrim(x))).alias("lines"))
+        beside = F.expr("transform(lines, (x, i) -> struct(x AS line, xxhash64(get(lines, i - 1), get(lines, i + 1)) AS beside))")
+        return hashed.select("doc_id", "site", F.posexplode(beside).alias("number", "at")).select("doc_id", "site", "number", "at.*")
+
+    own = stage(lines(sample).select("doc_id", "number", "line"), "labelled-lines")
+    wanted = own.select("line").distinct()
+    wanted = F.broadcast(wanted) if own.count() <= SENT_LINES else wanted
+    spread = lines(docs).join(wanted, "line").groupBy("line").agg(
+        F.approx_count_distinct("site").alias("sites"), F.approx_count_distinct("beside").alias("beside")
+    )
+    common = spread.where((F.col("sites") >= min_sites) & (F.col("beside") >= min_sites)).select("line")
+    return own.join(common, "line").groupBy("doc_id").agg(F.collect_set("number").alias("repeated"))
 
 
 def judged(docs: DataFrame, field: LineField, share: float = CONTENT_SHARE) -> DataFrame:
