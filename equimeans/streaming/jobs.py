@@ -12,7 +12,6 @@ Each job runs its query until all available input is processed
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +19,10 @@ from pyspark.sql import functions as F
 from equimeans.operators.assign import assign_nearest
 from equimeans.plans.deployment import Deployment
 from equimeans.shipping import ship_package
-from equimeans.sources.lines import counted_lines, parse_lines
+from equimeans.sources.lines import parse_lines
 from equimeans.sources.points import valid_points
-from equimeans.streaming.sinks import latest_rows, read_log, upsert_log
+from equimeans.streaming.line_tables import current_counts, current_lines, take_lines
+from equimeans.streaming.sinks import latest_rows, upsert_log
 from equimeans.workspace import output_path, work_dir
 
 # Files taken per micro-batch, which bounds what a batch holds after a long pause.
@@ -144,50 +144,27 @@ def stream_hourly_group_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest.select("hour_start", "center_set_id", "grp", "n", (F.col("sq_sum") / F.col("n")).alias("cost"))
 
 
-LINE_LOG = (
-    "set_id bigint, file_name string, line_no bigint, arrived_at timestamp, line string, "
-    "reason string, features array<double>, grp string"
-)
-
-
-def _ingested_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parse newly landed lines into a log; returns the copy of each file position that counts.
-
-    Every micro-batch writes all its lines to its own folder of the log, so the
-    stream needs no state and lines may land in any order and any number of
-    batches. The earliest delivery of a file position counts, as in the batch
-    job; which one that is follows from the whole log.
-    """
+def _line_tables(spark: SparkSession, base_dir: str) -> str:
+    """Take in newly landed lines; returns the folder of the lasting line tables."""
     dep = Deployment(spark, base_dir)
     parsed = parse_lines(table_stream(spark, base_dir, "point_lines"), dep.point_sets)
-    columns = [field.split()[0] for field in LINE_LOG.split(", ")]
-    ckpt, out = _paths(spark, "ingest_lines", base_dir)
-    _run(parsed.select(*columns).writeStream.outputMode("append").foreachBatch(upsert_log(out)), ckpt)
-    log = read_log(spark, out)
-    return counted_lines(spark.createDataFrame([], LINE_LOG) if log is None else log.select(*columns))
-
-
-def _published(lines: DataFrame, base_dir: str, name: str) -> DataFrame:
-    """Write a table of this run under a new name and return it."""
-    _ckpt, out = _paths(lines.sparkSession, name, base_dir)
-    path = f"{out}/{uuid.uuid4().hex}"
-    lines.write.parquet(path)
-    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+    ckpt, out = _paths(spark, "line_tables", base_dir)
+    _run(parsed.writeStream.foreachBatch(lambda rows, batch: take_lines(rows, out, batch)), ckpt)
+    return out
 
 
 def stream_ingest_point_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid delivered lines, each file position once, loaded as files land."""
-    lines = _ingested_lines(spark, base_dir).where("reason = 'valid'")
-    return _published(lines.select("set_id", "file_name", "line_no", "features", "grp"), base_dir, "line_points")
+    lines = current_lines(spark, _line_tables(spark, base_dir), "points")
+    return lines.select("set_id", "file_name", "line_no", "features", "grp")
 
 
 def stream_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered lines that failed a check, set aside with the reason so that they can be repaired."""
-    lines = _ingested_lines(spark, base_dir).where("reason != 'valid'")
-    return _published(lines.select("file_name", "line_no", "set_id", "reason", "line"), base_dir, "line_quarantine")
+    lines = current_lines(spark, _line_tables(spark, base_dir), "quarantine")
+    return lines.select("file_name", "line_no", "set_id", "reason", "line")
 
 
 def stream_validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count of counted lines per set and verdict."""
-    lines = _ingested_lines(spark, base_dir)
-    return lines.groupBy("set_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    return current_counts(spark, _line_tables(spark, base_dir))

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from equimeans.plans import centre_jobs, line_jobs, point_jobs
+from equimeans.sources.lines import parse_lines
 from equimeans.streaming import jobs
+from equimeans.streaming.line_tables import current_counts, current_lines, take_lines
 
 
 def _landing(spark, source_dir, table, parts):
@@ -94,6 +96,30 @@ def test_late_earlier_copy_replaces_taken_one(spark, sf_small):
     assert counts == {"valid": 1, "non_numeric": 1}
 
 
+def test_repeated_batch_replaces_itself(spark, sf_small):
+    # Made-up lines; the second batch is taken twice, as after a failure.
+    base = tempfile.mkdtemp(prefix="equimeans-lines-")
+    sets = spark.read.parquet(os.path.join(sf_small, "point_sets.parquet"))
+    set_id = sets.where("dim = 2").first().set_id
+    schema = "set_id bigint, file_name string, line_no bigint, line string, arrived_at string"
+
+    def batch(rows):
+        lines = spark.createDataFrame(rows, schema).withColumn("arrived_at", F.to_timestamp("arrived_at"))
+        return parse_lines(lines, sets)
+
+    take_lines(batch([(set_id, "f", 1, "2,2,B", "2026-01-05"), (set_id, "f", 2, "oops", "2026-01-05")]), base, 0)
+    second = batch([(set_id, "f", 2, "3,3,A", "2026-01-04"), (set_id, "f", 1, "9,9,A", "2026-01-06"), (set_id, "g", 1, "4,4,A", "2026-01-06")])
+    for _attempt in range(2):
+        take_lines(second, base, 1)
+        points = current_lines(spark, base, "points").select("file_name", "line_no", "features").collect()
+        assert sorted(map(tuple, points)) == [("f", 1, [2.0, 2.0]), ("f", 2, [3.0, 3.0]), ("g", 1, [4.0, 4.0])]
+        assert current_lines(spark, base, "quarantine").count() == 0
+        assert [tuple(r) for r in current_counts(spark, base).collect()] == [(set_id, "valid", 3)]
+    # Only what changed was written: the later copy of the first line was not.
+    written = spark.read.parquet(f"{base}/points").where("batch_id = 1").select("file_name", "line_no").collect()
+    assert sorted(map(tuple, written)) == [("f", 2), ("g", 1)]
+
+
 def test_lines_in_any_order_match_batch(spark, sf_small):
     folder, _ = _landing(spark, sf_small, "point_lines", 1)
     # The newest deliveries land first, and the stream stops and starts again in between.
