@@ -161,53 +161,87 @@ def assign_batches(batches, book: ModelBook, passthrough: list[str], exact: bool
 LONG_FIELDS = ["model_id", "cluster", "grp", "j", "a", "b"]
 
 
+class _Totals:
+    """Running cluster sums of one model: per label an array of shape 2 x (1 + dim) x K.
+
+    Row 0 holds the counts and the squared distances, row ``j + 1`` the sums of
+    coordinate ``j`` of the points and of point minus centre.
+    """
+
+    def __init__(self, model: Model):
+        self.model = model
+        self.by_label: dict[str | None, np.ndarray] = {}
+
+    @property
+    def cells(self) -> int:
+        return sum(sums.size for sums in self.by_label.values())
+
+    def add(self, pts: np.ndarray, codes: np.ndarray, labels: list[str | None], exact: bool) -> None:
+        k, dim = self.model.centers.shape
+        cluster, dist = nearest(pts, self.model.centers, exact)
+        key = codes * k + cluster
+        size = len(labels) * k
+        found = np.empty((len(labels), 2, dim + 1, k))
+        found[:, 0, 0] = np.bincount(key, minlength=size).reshape(-1, k)
+        found[:, 1, 0] = np.bincount(key, weights=dist, minlength=size).reshape(-1, k)
+        shifted = pts - self.model.centers[cluster]
+        for j in range(dim):
+            found[:, 0, j + 1] = np.bincount(key, weights=pts[:, j], minlength=size).reshape(-1, k)
+            found[:, 1, j + 1] = np.bincount(key, weights=shifted[:, j], minlength=size).reshape(-1, k)
+        for label, sums in zip(labels, found):
+            if label in self.by_label:
+                self.by_label[label] += sums
+            else:
+                self.by_label[label] = sums.copy()
+
+    def rows(self):
+        """The sums so far, as one batch per label, clusters without points left out."""
+        dim = self.model.centers.shape[1]
+        for label, sums in self.by_label.items():
+            present = np.nonzero(sums[0, 0])[0]
+            n = len(present) * (dim + 1)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(n, self.model.model_id, dtype=np.int64)),
+                    pa.array(np.tile(self.model.clusters[present].astype(np.int32), dim + 1)),
+                    pa.array([label] * n, type=pa.string()),
+                    pa.array(np.repeat(np.arange(-1, dim, dtype=np.int32), len(present))),
+                    pa.array(sums[0][:, present].ravel()),
+                    pa.array(sums[1][:, present].ravel()),
+                ],
+                names=LONG_FIELDS,
+            )
+
+
 def partial_stats_batches(batches, book: ModelBook, exact: bool):
-    """Map-side combine of the cluster statistics, one batch at a time.
+    """Map-side combine of the cluster statistics over a whole task.
 
-    Per (model, cluster, label) it emits one row with ``j = -1`` holding the
+    Per (model, cluster, label) it emits a row with ``j = -1`` holding the
     count (``a``) and the sum of squared distances to the centre (``b``), and
-    per coordinate ``j`` one row with the sum of the points (``a``) and the
+    per coordinate ``j`` a row with the sum of the points (``a``) and the
     sum of point minus centre (``b``). The long layout lets Spark finish the
     aggregation with a single hash aggregate, whatever the dimension.
+
+    Sums are kept while the points of one set last and sent on when the next
+    set begins or when they grow large, so a task holds few of them.
     """
+    current, totals = None, []
     for batch in batches:
         if batch.num_rows == 0:
             continue
         set_ids = batch.column("set_id").to_numpy(zero_copy_only=False)
         features = batch.column("features")
         grp = batch.column("grp")
-        for _set_id, rows, models in _rows_by_set(set_ids, book.by_set):
-            dim = models[0].centers.shape[1]
-            pts = _features_matrix(features, rows, dim)
-            enc = grp.take(pa.array(rows, type=pa.int64())).dictionary_encode()
+        for set_id, rows, models in _rows_by_set(set_ids, book.by_set):
+            if set_id != current or sum(t.cells for t in totals) > _MAX_CELLS:
+                for t in totals:
+                    yield from t.rows()
+                current, totals = set_id, [_Totals(m) for m in models]
+            pts = _features_matrix(features, rows, models[0].centers.shape[1])
+            enc = grp.take(pa.array(rows, type=pa.int64())).dictionary_encode(null_encoding="encode")
             codes = enc.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-            labels = enc.dictionary
-            n_labels = len(labels)
-            for m in models:
-                k = m.centers.shape[0]
-                i, d = nearest(pts, m.centers, exact)
-                key = i * n_labels + codes
-                size = k * n_labels
-                counts = np.bincount(key, minlength=size)
-                present = np.nonzero(counts)[0]
-                p = len(present)
-                a = np.empty((dim + 1, p))
-                b = np.empty((dim + 1, p))
-                a[0] = counts[present]
-                b[0] = np.bincount(key, weights=d, minlength=size)[present]
-                shifted = pts - m.centers[i]
-                for j in range(dim):
-                    a[j + 1] = np.bincount(key, weights=pts[:, j], minlength=size)[present]
-                    b[j + 1] = np.bincount(key, weights=shifted[:, j], minlength=size)[present]
-                reps = dim + 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(p * reps, m.model_id, dtype=np.int64)),
-                        pa.array(np.tile(m.clusters[present // n_labels].astype(np.int32), reps)),
-                        labels.take(pa.array(np.tile(present % n_labels, reps))),
-                        pa.array(np.repeat(np.arange(-1, dim, dtype=np.int32), p)),
-                        pa.array(a.ravel()),
-                        pa.array(b.ravel()),
-                    ],
-                    names=LONG_FIELDS,
-                )
+            labels = enc.dictionary.to_pylist()
+            for t in totals:
+                t.add(pts, codes, labels, exact)
+    for t in totals:
+        yield from t.rows()
