@@ -165,11 +165,13 @@ class _Totals:
     """Running cluster sums of one model: per label an array of shape 2 x (1 + dim) x K.
 
     Row 0 holds the counts and the squared distances, row ``j + 1`` the sums of
-    coordinate ``j`` of the points and of point minus centre.
+    coordinate ``j`` of the points and of point minus centre. Points farther
+    from their centre than their label's entry in ``reach`` are left out.
     """
 
-    def __init__(self, model: Model):
+    def __init__(self, model: Model, reach: dict[str, float]):
         self.model = model
+        self.reach = reach
         self.by_label: dict[str | None, np.ndarray] = {}
 
     @property
@@ -179,6 +181,9 @@ class _Totals:
     def add(self, pts: np.ndarray, codes: np.ndarray, labels: list[str | None], exact: bool) -> None:
         k, dim = self.model.centers.shape
         cluster, dist = nearest(pts, self.model.centers, exact)
+        if self.reach:
+            kept = dist <= np.array([self.reach.get(label, np.inf) for label in labels])[codes]
+            pts, codes, cluster, dist = pts[kept], codes[kept], cluster[kept], dist[kept]
         key = codes * k + cluster
         size = len(labels) * k
         found = np.empty((len(labels), 2, dim + 1, k))
@@ -213,7 +218,7 @@ class _Totals:
             )
 
 
-def partial_stats_batches(batches, book: ModelBook, exact: bool):
+def partial_stats_batches(batches, book: ModelBook, exact: bool, reach: dict[int, dict[str, float]]):
     """Map-side combine of the cluster statistics over a whole task.
 
     Per (model, cluster, label) it emits a row with ``j = -1`` holding the
@@ -236,7 +241,7 @@ def partial_stats_batches(batches, book: ModelBook, exact: bool):
             if set_id != current or sum(t.cells for t in totals) > _MAX_CELLS:
                 for t in totals:
                     yield from t.rows()
-                current, totals = set_id, [_Totals(m) for m in models]
+                current, totals = set_id, [_Totals(m, reach.get(m.model_id, {})) for m in models]
             pts = _features_matrix(features, rows, models[0].centers.shape[1])
             enc = grp.take(pa.array(rows, type=pa.int64())).dictionary_encode(null_encoding="encode")
             codes = enc.indices.to_numpy(zero_copy_only=False).astype(np.int64)

@@ -158,15 +158,18 @@ def sum_vectors(df: DataFrame, keys: list[str], vectors: list[str], scalars: lis
     )
 
 
-def long_stats(points: DataFrame, book: ModelBook, exact: bool = True) -> DataFrame:
+def long_stats(
+    points: DataFrame, book: ModelBook, exact: bool = True, reach: dict[int, dict[str, float]] | None = None
+) -> DataFrame:
     """Cluster statistics in long form: ``model_id, cluster, grp, j, a, b``.
 
     Row ``j = -1`` has the count (``a``) and the sum of squared distances to
     the centre (``b``); row ``j >= 0`` has coordinate j's sum over the points
     (``a``) and over point minus centre (``b``). One pass over the points:
-    tasks assign and pre-aggregate their batches, and a single hash aggregate
-    finishes, so the shuffle carries at most one row per batch, key and
-    coordinate. The result is model-sized.
+    tasks assign and pre-aggregate their points, and a single hash aggregate
+    finishes, so the shuffle carries at most a few rows per task, key and
+    coordinate. The result is model-sized. ``reach`` leaves out the points of a
+    model and label that lie beyond a squared distance.
     """
     spark = points.sparkSession
     ship_package(spark)
@@ -174,7 +177,7 @@ def long_stats(points: DataFrame, book: ModelBook, exact: bool = True) -> DataFr
     handle = spark.sparkContext.broadcast(book)
 
     def run(batches):
-        yield from partial_stats_batches(batches, handle.value, exact)
+        yield from partial_stats_batches(batches, handle.value, exact, reach or {})
 
     partial = src.mapInArrow(run, LONG_SCHEMA)
     return partial.groupBy("model_id", "cluster", "grp", "j").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))

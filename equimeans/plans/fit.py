@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equimeans.functions.kernels import Model, ModelBook
-from equimeans.operators.assign import long_stats
+from equimeans.operators.assign import assign_nearest, long_stats
+from equimeans.operators.cut_off import cut_offs
 from equimeans.operators.local_update import fair_step, lloyd_step, objectives, summarise
 from equimeans.workspace import list_names, read_small_file, remove_path, work_dir, write_small_file
 
 FAIR = "fair"
 STANDARD = "standard"
+#: Relative margin within which a distance counts as equal to a cut-off.
+REACH_MARGIN = 1e-9
 
 
 @dataclass
@@ -114,6 +117,23 @@ def _load_latest(spark: SparkSession, base: str):
     return int(state["round"]), book, rounds, stopped, trace
 
 
+def group_reach(points: DataFrame, book: ModelBook, percent: int, exact: bool = True) -> dict[int, dict[str, float]]:
+    """Per model, how far from the nearest centre A and B points may lie to be among the nearest ``percent`` %.
+
+    Squared distances, a little above the cut-off itself so that points at the cut-off stay.
+    """
+    both = points.where(F.col("grp").isin("A", "B"))
+    distances = assign_nearest(both, book, ["grp"], exact).select("model_id", "grp", "sq_dist").persist()
+    try:
+        found = cut_offs(distances, percent).collect()
+    finally:
+        distances.unpersist()
+    reach: dict[int, dict[str, float]] = {}
+    for r in found:
+        reach.setdefault(r.model_id, {})[r.grp] = r.cut_off * (1 + REACH_MARGIN)
+    return reach
+
+
 def fit_lloyd(
     points: DataFrame,
     start: ModelBook,
@@ -123,6 +143,7 @@ def fit_lloyd(
     exact: bool = True,
     record: bool = False,
     source: str | None = None,
+    keep_percent: int = 100,
 ) -> FitOutcome:
     """Fit every model of ``start`` on ``points`` (``set_id, features, grp``).
 
@@ -135,6 +156,8 @@ def fit_lloyd(
     centres after t updates and the search's gamma, f_a and f_b of update t.
 
     ``source`` names the input for resuming; without it, rounds are not saved.
+    With ``keep_percent`` below 100, every round updates the centres from the
+    nearest points of each group only (see ``group_reach``).
     """
     spark = points.sparkSession
     # The updates need A and B apart from the rest, so stray labels never reach the driver one by one.
@@ -150,7 +173,7 @@ def fit_lloyd(
     book, rounds, stopped, trace, first = start, {mid: 0 for mid in models}, set(), [], 0
     base = None
     if source is not None:
-        key = _run_key(start, json.dumps(sorted(rules.items())), limits, tol, exact, f"{source}|{record}")
+        key = _run_key(start, json.dumps(sorted(rules.items())), limits, tol, exact, f"{source}|{record}|{keep_percent}")
         base = f"{work_dir(spark)}/equimeans/fits/{key}"
         resumed = _load_latest(spark, base)
         if resumed is not None:
@@ -168,7 +191,8 @@ def fit_lloyd(
         if not wanted:
             break
         current = sub_book(book, wanted)
-        summary = summarise(long_stats(points, current, exact).collect())
+        reach = group_reach(points, current, keep_percent, exact) if keep_percent < 100 else None
+        summary = summarise(long_stats(points, current, exact, reach).collect())
         round_trace = []
         shifts: dict[int, float] = {}
         updates: dict[int, Model] = {}

@@ -17,7 +17,7 @@ from equimeans.functions.kernels import Model, ModelBook
 from equimeans.operators.assign import assign_nearest, cluster_stats
 from equimeans.operators.stats import GROUPS, fair_objective, group_costs
 from equimeans.plans.deployment import Deployment
-from equimeans.plans.fit import FAIR, STANDARD, fit_lloyd, models_now, outcome_frame, sub_book
+from equimeans.plans.fit import FAIR, STANDARD, fit_lloyd, group_reach, models_now, outcome_frame, sub_book
 from equimeans.plans.fit_jobs import FIT_ROUNDS, STANDARD_TOL, fit_centre_sets, paired_start, score_pairs
 from equimeans.plans.line_jobs import ingest, store_name
 from equimeans.sources.points import set_dims
@@ -264,3 +264,35 @@ def refresh_fair_model_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "center_set_id bigint, month date, n_new bigint, n bigint, phi_before double, phi_after double"
     )
+
+
+#: Share of each group's points that the robust fit follows, in percent.
+KEPT_PERCENT = 99
+
+
+def fair_kmeans_without_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fair centres that a few extreme points cannot drag away.
+
+    Every round moves the centres by the nearest 99 % of the A points and of
+    the B points, chosen afresh over all points. The A and B points beyond the
+    cut-offs of the final centres are stored per centre set in the table
+    ``fair_outliers`` for review.
+    """
+    dep = Deployment(spark, base_dir)
+    points = dep.fit_points(extra=(F.col("point_id"),))
+    try:
+        out = fit_lloyd(points, dep.book, FAIR, FIT_ROUNDS, source=_source(dep, "robust"), keep_percent=KEPT_PERCENT)
+        reach = group_reach(points, out.book, KEPT_PERCENT)
+        limits = [(model_id, grp, limit) for model_id, by_grp in reach.items() for grp, limit in by_grp.items()]
+        limits = spark.createDataFrame(limits, "model_id bigint, grp string, reach double")
+        beyond = (
+            assign_nearest(points, out.book, ["point_id", "grp"])
+            .join(F.broadcast(limits), ["model_id", "grp"])
+            .where("sq_dist > reach")
+            .select(F.col("model_id").alias("center_set_id"), "point_id", "grp", "cluster", "sq_dist")
+        )
+        # One table for all centre sets: a set that no longer has outliers must not keep its old ones.
+        beyond.write.mode("overwrite").parquet(dep.output_path("fair_outliers"))
+    finally:
+        points.unpersist()
+    return outcome_frame(spark, out).select(F.col("model_id").alias("center_set_id"), "cluster", "center")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from equimeans.operators.assign import book_from_rows
+from equimeans.operators.cut_off import cut_offs
 from equimeans.plans import fit as fit_module
 from equimeans.plans.fit import FAIR, STANDARD, fit_lloyd
 
@@ -210,3 +211,54 @@ def test_thousands_of_labels_fit_like_one(spark):
         for other in ("concat('x', id)", "'x'")
     ]
     assert [f.book.by_set[0][0].centers.tolist() for f in fits][0] == fits[1].book.by_set[0][0].centers.tolist()
+
+
+def _nearest_share(dist, percent):
+    """The smallest distance within which at least ``percent`` % of ``dist`` lie."""
+    return np.sort(dist)[(len(dist) * percent + 99) // 100 - 1]
+
+
+def test_cut_offs_are_exact(spark):
+    rng = np.random.default_rng(12)
+    groups = {
+        (1, "A"): np.concatenate([rng.exponential(1.0, 30_000), [1e300] * 5]),
+        (1, "B"): np.round(rng.exponential(1.0, 20_000), 1),
+        (2, "A"): rng.random(100),
+        (2, "B"): rng.random(99),
+        (3, "A"): np.zeros(1),
+        (3, "B"): np.full(15_000, 7.0),
+    }
+    rows = [(model, grp, float(d)) for (model, grp), dist in groups.items() for d in dist]
+    table = spark.createDataFrame(rows, "model_id long, grp string, sq_dist double").repartition(5).persist()
+    for percent in (99, 50, 1):
+        got = {(r.model_id, r.grp): r.cut_off for r in cut_offs(table, percent).collect()}
+        assert got == {key: _nearest_share(dist, percent) for key, dist in groups.items()}
+    table.unpersist()
+
+
+def test_far_points_do_not_move_the_robust_fit(spark):
+    rng = np.random.default_rng(13)
+    labels = np.array(["A"] * 500 + ["B"] * 90 + ["C"] * 20)
+    points = rng.normal(size=(610, 2)) + rng.integers(0, 3, 610)[:, None] * 6
+    start = np.array([[0.0, 0.0], [5.0, 5.0], [13.0, 13.0]])
+
+    def fitted(points):
+        rows = [(1, [float(v) for v in p], str(g)) for p, g in zip(points, labels)]
+        table = spark.createDataFrame(rows, "set_id long, features array<double>, grp string").repartition(3)
+        book = book_from_rows([(4, 1, i, c.tolist()) for i, c in enumerate(start)])
+        return fit_lloyd(table, book, FAIR, 4, keep_percent=99).book.by_set[1][0].centers
+
+    expected = start
+    points[:5] = [1000.0, -1000.0]
+    for _ in range(4):
+        dist = ((points[:, None, :] - expected[None]) ** 2).sum(axis=2).min(axis=1)
+        kept = np.zeros(len(points), dtype=bool)
+        for grp in "AB":
+            own = labels == grp
+            kept |= own & (dist <= _nearest_share(dist[own], 99))
+        assert kept.sum() == 495 + 90
+        expected = numpy_fit(points[kept], labels[kept], expected, 1, FAIR)
+    got = fitted(points)
+    np.testing.assert_allclose(got, expected, rtol=1e-9)
+    points[:5] = [-1e9, 1e9]
+    np.testing.assert_allclose(fitted(points), got, rtol=1e-12)
