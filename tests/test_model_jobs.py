@@ -133,3 +133,16 @@ def test_benchmark_counts_follow_the_specs(spark, base):
         assert (r.n, r.n_a) == (specs[r.spec_id].n, int(specs[r.spec_id].n * specs[r.spec_id].a_group_ratio))
         assert r.n_b == r.n - r.n_a
         assert 0 < r.phi_fair < math.inf and 0 < r.phi_standard < math.inf
+
+
+def test_robust_fit_sets_few_points_aside(spark, base, compared):
+    from equimeans.plans.deployment import Deployment
+
+    centres = model_jobs.fair_kmeans_without_outliers(spark, base)
+    assert {r.center_set_id for r in centres.collect()} == compared.keys()
+    aside = spark.read.parquet(Deployment(spark, base).output_path("fair_outliers"))
+    found = aside.groupBy("center_set_id", "grp").count().collect()
+    assert found and {r.grp for r in found} <= {"A", "B"}
+    for r in found:
+        size = compared[r.center_set_id].n_a if r.grp == "A" else compared[r.center_set_id].n_b
+        assert r["count"] <= size // 100
