@@ -47,7 +47,7 @@ def fair_kmeans_convergence(spark: SparkSession, base_dir: str) -> DataFrame:
     dep = Deployment(spark, base_dir)
     curves: dict[int, list[float]] = {}
     rows = []
-    points = dep.fit_points()
+    points = dep.fit_points(pack=True)
     try:
         book = dep.book
         while book.by_set:
@@ -87,7 +87,7 @@ def sweep_cluster_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                 sweep.add(set_id, Model(len(names), model.clusters[:k], model.centers[:k]))
                 names.append((model.model_id, k))
     start, rules, origin = paired_start(sweep)
-    points = dep.fit_points()
+    points = dep.fit_points(pack=True)
     try:
         out = fit_lloyd(points, start, rules, FIT_ROUNDS, STANDARD_TOL, source=_source(dep, "sweep"))
         scores = score_pairs(points, out.book, origin)
@@ -109,7 +109,7 @@ def clustering_switch_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     dep = Deployment(spark, base_dir)
     start, rules, origin = paired_start(dep.book)
-    points = dep.fit_points()
+    points = dep.fit_points(pack=True)
     try:
         out = fit_lloyd(points, start, rules, FIT_ROUNDS, STANDARD_TOL, source=_source(dep, "compare"))
     finally:
@@ -203,7 +203,7 @@ def fit_checked_point_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     book = sub_book(dep.book, {r.center_set_id for r in checked if r.status == "ok"})
     found = {}
     if book.by_set:
-        points = dep.fit_points()
+        points = dep.fit_points(pack=True)
         try:
             out = fit_lloyd(points, book, FAIR, FIT_ROUNDS, source=_source(dep, "checked"))
             found = {r.model_id: r.phi for r in fair_objective(cluster_stats(points, out.book)).collect()}
@@ -279,14 +279,14 @@ def fair_kmeans_without_outliers(spark: SparkSession, base_dir: str) -> DataFram
     ``fair_outliers`` for review.
     """
     dep = Deployment(spark, base_dir)
-    points = dep.fit_points(extra=(F.col("point_id"),))
+    points = dep.fit_points(pack=True)
     try:
         out = fit_lloyd(points, dep.book, FAIR, FIT_ROUNDS, source=_source(dep, "robust"), keep_percent=KEPT_PERCENT)
         reach = group_reach(points, out.book, KEPT_PERCENT)
         limits = [(model_id, grp, limit) for model_id, by_grp in reach.items() for grp, limit in by_grp.items()]
         limits = spark.createDataFrame(limits, "model_id bigint, grp string, reach double")
         beyond = (
-            assign_nearest(points, out.book, ["point_id", "grp"])
+            assign_nearest(dep.valid, out.book, ["point_id", "grp"])
             .join(F.broadcast(limits), ["model_id", "grp"])
             .where("sq_dist > reach")
             .select(F.col("model_id").alias("center_set_id"), "point_id", "grp", "cluster", "sq_dist")

@@ -5,10 +5,10 @@ import uuid
 import numpy as np
 import pytest
 
-from equimeans.operators.assign import book_from_rows
+from equimeans.operators.assign import assign_nearest, book_from_rows, long_stats, packed
 from equimeans.operators.cut_off import cut_offs
 from equimeans.plans import fit as fit_module
-from equimeans.plans.fit import FAIR, STANDARD, fit_lloyd
+from equimeans.plans.fit import FAIR, REACH_MARGIN, STANDARD, fit_lloyd, group_reach
 
 
 def numpy_fit(points, labels, centres, rounds, rule, tol=1e-4):
@@ -262,3 +262,24 @@ def test_far_points_do_not_move_the_robust_fit(spark):
     np.testing.assert_allclose(got, expected, rtol=1e-9)
     points[:5] = [-1e9, 1e9]
     np.testing.assert_allclose(fitted(points), got, rtol=1e-12)
+
+
+def _labelled_points(spark):
+    rng = np.random.default_rng(8)
+    rows = [(s, rng.normal(size=s + 1).tolist(), "AABC"[i % 4]) for s in (1, 2) for i in range(3000)]
+    return spark.createDataFrame(rows, "set_id bigint, features array<double>, grp string")
+
+
+def _two_models():
+    return book_from_rows([(s, s, c, [float(c)] * (s + 1)) for s in (1, 2) for c in range(3)])
+
+
+def test_the_farthest_points_are_found_in_packed_points(spark):
+    points, book = _labelled_points(spark), _two_models()
+    found = group_reach(packed(points), book, 99)
+    near = assign_nearest(points, book, ["grp"]).collect()
+    for s in (1, 2):
+        for grp in "AB":
+            distances = sorted(r.sq_dist for r in near if r.model_id == s and r.grp == grp)
+            cut_off = distances[-(-99 * len(distances) // 100) - 1]
+            assert found[s][grp] == cut_off * (1 + REACH_MARGIN)
