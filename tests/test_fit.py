@@ -283,3 +283,12 @@ def test_the_farthest_points_are_found_in_packed_points(spark):
             distances = sorted(r.sq_dist for r in near if r.model_id == s and r.grp == grp)
             cut_off = distances[-(-99 * len(distances) // 100) - 1]
             assert found[s][grp] == cut_off * (1 + REACH_MARGIN)
+
+
+def test_packed_points_have_the_same_statistics(spark):
+    points, book = _labelled_points(spark), _two_models()
+    plain, blocks = (
+        {(r.model_id, r.cluster, r.grp, r.j): (r.a, r.b) for r in long_stats(p, book).collect()} for p in (points, packed(points))
+    )
+    assert plain.keys() == blocks.keys() and {k[2] for k in plain} == {"A", "B", "C"}
+    assert all(blocks[k] == pytest.approx(v, rel=1e-9, abs=1e-9) for k, v in plain.items())
