@@ -292,3 +292,10 @@ def test_packed_points_have_the_same_statistics(spark):
     )
     assert plain.keys() == blocks.keys() and {k[2] for k in plain} == {"A", "B", "C"}
     assert all(blocks[k] == pytest.approx(v, rel=1e-9, abs=1e-9) for k, v in plain.items())
+
+
+def test_points_are_packed_once_for_all_rounds(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(fit_module, "packed", lambda points: calls.append(1) or packed(points))
+    out = fit_lloyd(_labelled_points(spark), _two_models(), FAIR, 4)
+    assert calls == [1] and set(out.rounds.values()) == {4}
