@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from equimeans.operators.assign import is_packed
 from equimeans.plans import centre_jobs, data_jobs, fit_jobs, line_jobs, point_jobs, seeded_jobs
 from equimeans.plans.deployment import Deployment
+from equimeans.plans.fit import fit_lloyd
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +89,14 @@ def test_results_outlive_runs_on_other_folders(spark, base, tmp_path):
         key = "center_set_id" if "center_set_id" in results[0].columns else "set_id"
         first, second = ({r[key] for r in result.select(key).distinct().collect()} for result in results)
         assert first and second and not first & second, job.__name__
+
+
+def test_scaling_times_cover_every_step_and_agree_on_the_result(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(fit_jobs, "SCALING_STEPS", (0.5, 1))
+    read = []
+    monkeypatch.setattr(fit_jobs, "fit_lloyd", lambda points, *rest: read.append(is_packed(points)) or fit_lloyd(points, *rest))
+    rows = fit_jobs.benchmark_fit_scaling(spark, os.path.join(data_dir, "sf0.001")).collect()
+    assert len(rows) == 8 and read == [True] * 4
+    for step in ("standard_objective", "fair_objective"):
+        low, high = (r.worst_phi for r in rows if r.step == step)
+        assert low == pytest.approx(high, rel=1e-9)
