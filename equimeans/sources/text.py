@@ -8,11 +8,16 @@ cannot be written in this format and are left out.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equimeans.sources.lines import parse_lines, split_fields
 
+#: Folders named in one statement.
+PLACES_AT_ONCE = 1000
+
 
 def writable(grp: Column) -> Column:
     return ~grp.contains(",") & ~grp.contains("\r") & ~grp.contains("\n")
@@ -36,6 +41,34 @@ def write_lines(lines: DataFrame, path: str, partition_by: list[str] | None = No
     writer.text(path)
 
 
+def _quoted(text: str) -> str:
+    """``text`` as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def deliver_lines(lines: DataFrame, folders: dict[int, str], scratch: str) -> None:
+    """Write the ``line`` column to the folder of each row's ``part``, replacing what was there.
+
+    One job writes all folders: they are the locations of a table's partitions.
+    The table exists for that job only, with ``scratch`` as its own folder.
+    """
+    spark = lines.sparkSession
+    table = f"delivered_{uuid.uuid4().hex}"
+    spark.sql(
+        f"CREATE TABLE {table} (value STRING, part BIGINT) USING text OPTIONS (partitionOverwriteMode 'dynamic') "
+        f"PARTITIONED BY (part) LOCATION {_quoted(scratch)}"
+    )
+    try:
+        places = [f"PARTITION (part = {part}) LOCATION {_quoted(folder)}" for part, folder in folders.items()]
+        for first in range(0, len(places), PLACES_AT_ONCE):
+            spark.sql(f"ALTER TABLE {table} ADD {' '.join(places[first : first + PLACES_AT_ONCE])}")
+        rows = lines.select(F.col("line").alias("value"), F.col("part").cast("bigint"))
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        # The folders stay, as the table does not own them.
+        spark.sql(f"DROP TABLE {table}")
+
+
 def write_points(points: DataFrame, path: str) -> None:
     """Write ``features, grp`` rows as one headerless text folder, replacing earlier output."""
     write_lines(point_lines(points, []), path)

@@ -141,3 +141,19 @@ def test_single_mixture_and_text_of_any_dimension(spark, tmp_path):
     back = read_points(spark, str(tmp_path / "mix"))
     assert back.where("valid").count() == 1000
     assert sorted(tuple(r.features) for r in back.collect()) == sorted(tuple(r.features) for r in pts.collect())
+
+
+def test_a_few_requests_are_generated_by_many_tasks(spark):
+    specs = _specs(spark, [(1, 400_000, 3, 2, None, None, None, None, None, 9, None)])
+    assert generate(specs).rdd.getNumPartitions() == 4
+
+
+def test_lines_are_delivered_to_any_folder_and_replace_what_was_there(spark, tmp_path):
+    from equimeans.sources.text import deliver_lines
+
+    folders = {1: f"{tmp_path}/it's one/points.txt", 2: f"{tmp_path}/two"}
+    for run in range(2):
+        lines = spark.range(100).selectExpr("id % 2 + 1 AS part", f"concat(id, ' {run}') AS line").repartition(3)
+        deliver_lines(lines, folders, f"{tmp_path}/scratch-{run}")
+        for part, folder in folders.items():
+            assert sorted(r.value for r in spark.read.text(folder).collect()) == sorted(f"{i} {run}" for i in range(part - 1, 100, 2))
