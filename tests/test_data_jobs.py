@@ -89,3 +89,25 @@ def test_a_stopped_queue_keeps_finished_reports(spark, base, monkeypatch, tmp_pa
         assert {r.request_id for r in reports} == {*done, *resumed}
     finally:
         spark.conf.set("equimeans.output.dir", before)
+
+
+def test_compared_mixtures_are_seeded_from_their_own_files(spark, tmp_path, monkeypatch):
+    schema = (
+        "spec_id bigint, n bigint, k int, dim int, a_group_ratio double, a_centroid_ratio double, "
+        "val_min double, val_max double, std_dev double, random_state bigint, output_path string"
+    )
+    sizes = {1: 400, 2: 30, 3: 0}
+    rows = [(i, n, 4, 2, None, None, None, None, None, 3, None) for i, n in sizes.items()]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/mixture_specs.parquet")
+    read = []
+    seed_models = data_jobs.seed_models
+
+    def seeded(points, requests):
+        read.extend(points.where(F.col("set_id") == s)._jdf.queryExecution().toString() for _model, s, _k, _seed in requests)
+        return seed_models(points, requests)
+
+    monkeypatch.setattr(data_jobs, "seed_models", seeded)
+    found = {r.spec_id: r for r in data_jobs.mixture_compare_clusterings(spark, str(tmp_path)).collect()}
+    assert {i: (r.n, r.n_a, r.n_b, r.k) for i, r in found.items()} == {1: (400, 360, 40, 4), 2: (30, 27, 3, 4)}
+    assert all(0 < r.phi_fair < 1 and 0 < r.phi_standard < 1 for r in found.values())
+    assert len(read) == 2 and all("PartitionFilters: [isnotnull(set_id" in plan for plan in read)
