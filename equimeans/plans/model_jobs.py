@@ -230,10 +230,10 @@ def refresh_fair_model_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     latest: dict[int, Model] = {}
     so_far: dict[int, int] = {}
     rows = []
-    points = dep.fit_points(extra=(F.expr(_LOADED_MONTH),))
+    points = dep.fit_points(extra=(F.expr(_LOADED_MONTH),), pack=True)
     try:
         gained: dict = {}
-        for r in points.groupBy("month", "set_id").agg(F.count("*").alias("n")).collect():
+        for r in points.groupBy("month", "set_id").agg(F.sum("n").alias("n")).collect():
             gained.setdefault(r.month, {})[r.set_id] = r.n
         for month in sorted(gained):
             book = ModelBook()

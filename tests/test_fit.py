@@ -4,6 +4,7 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from equimeans.operators.assign import assign_nearest, book_from_rows, long_stats, packed
 from equimeans.operators.cut_off import cut_offs
@@ -299,3 +300,14 @@ def test_points_are_packed_once_for_all_rounds(spark, monkeypatch):
     monkeypatch.setattr(fit_module, "packed", lambda points: calls.append(1) or packed(points))
     out = fit_lloyd(_labelled_points(spark), _two_models(), FAIR, 4)
     assert calls == [1] and set(out.rounds.values()) == {4}
+
+
+def test_blocks_can_be_selected_by_a_column(spark):
+    points, book = _labelled_points(spark).withColumn("month", F.expr("pmod(hash(features), 3)")), _two_models()
+    blocks = packed(points, ["month"])
+    early, early_blocks = (
+        {(r.model_id, r.cluster, r.grp, r.j): (r.a, r.b) for r in long_stats(p.where("month < 2"), book).collect()}
+        for p in (points, blocks)
+    )
+    assert early.keys() == early_blocks.keys()
+    assert all(early_blocks[k] == pytest.approx(v, rel=1e-9, abs=1e-9) for k, v in early.items())

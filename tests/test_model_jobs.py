@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from equimeans.plans import centre_jobs, data_jobs, fit_jobs, line_jobs, model_jobs, point_jobs
+from equimeans.operators.assign import packed
+from equimeans.plans import centre_jobs, data_jobs, fit, fit_jobs, line_jobs, model_jobs, point_jobs
 
 
 @pytest.fixture(scope="module")
@@ -125,6 +126,21 @@ def test_monthly_refits_take_all_points_so_far(spark, base):
     assert {sets[m] for m in last} == set(n) & set(sets.values())
 
 
+def test_monthly_refits_do_not_pack_points_again(spark, tmp_path, monkeypatch):
+    points = [(1, [float(i % 7), float(i % 5)], "AB"[i % 2], datetime.datetime(2026, 1 + i % 3, 15)) for i in range(60)]
+    centres = [(5, 1, c, [float(c), 0.0]) for c in (0, 3)]
+    for name, rows, schema in (
+        ("points", points, "set_id bigint, features array<double>, grp string, loaded_at timestamp"),
+        ("point_sets", [(1, 2)], "set_id bigint, dim int"),
+        ("center_sets", centres, "center_set_id bigint, set_id bigint, cluster int, center array<double>"),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    again = []
+    monkeypatch.setattr(fit, "packed", lambda points: again.append(1) or packed(points))
+    found = model_jobs.refresh_fair_model_monthly(spark, str(tmp_path)).orderBy("month").collect()
+    assert [(r.n_new, r.n) for r in found] == [(20, 20), (20, 40), (20, 60)] and not again
+
+
 def test_benchmark_counts_follow_the_specs(spark, base):
     specs = {r.spec_id: r for r in spark.read.parquet(f"{base}/benchmark_specs.parquet").collect()}
     rows = data_jobs.benchmark_generated_mixtures(spark, base).collect()
