@@ -8,6 +8,7 @@ fits, all centre sets share each pass over the points.
 
 from __future__ import annotations
 
+import sys
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from equimeans.functions.kernels import Model, ModelBook
 from equimeans.operators.assign import assign_nearest, cluster_stats
 from equimeans.operators.stats import GROUPS, fair_objective, group_costs
 from equimeans.plans.deployment import Deployment
-from equimeans.plans.fit import FAIR, STANDARD, fit_lloyd, group_reach, models_now, outcome_frame, sub_book
+from equimeans.plans.fit import FAIR, STANDARD, ZERO, fit_lloyd, group_reach, outcome_frame, settled, sub_book
 from equimeans.plans.fit_jobs import FIT_ROUNDS, STANDARD_TOL, fit_centre_sets, paired_start, score_pairs
 from equimeans.plans.line_jobs import ingest, store_name
 from equimeans.sources.points import set_dims
@@ -25,8 +26,6 @@ from equimeans.workspace import output_path
 
 # A round that lowers the fair objective by a smaller share than this does not improve it.
 LEAST_GAIN = 1e-4
-# Fair objectives below this are rounding errors of 0.
-ZERO = 1e-12
 
 
 def _source(dep: Deployment, job: str) -> str:
@@ -35,38 +34,30 @@ def _source(dep: Deployment, job: str) -> str:
 
 def settled_round(curve: list[float]) -> int | None:
     """The first round after which the objective stops improving, if ``curve`` reaches it."""
-    return next((t for t, (now, then) in enumerate(pairwise(curve)) if then >= (1 - LEAST_GAIN) * now), None)
+    return next((t for t, (now, then) in enumerate(pairwise(curve)) if settled(now, then, LEAST_GAIN)), None)
 
 
 def fair_kmeans_convergence(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many fair rounds each centre set needs until its fair objective stops improving.
 
-    Rounds go on for as long as any centre set improves; those that have
-    settled leave the passes. Centre sets without A or B points have no row.
+    Each centre set leaves the passes as soon as it has settled, and rounds go on
+    until all have. Centre sets without A or B points have no row.
     """
     dep = Deployment(spark, base_dir)
-    curves: dict[int, list[float]] = {}
-    rows = []
     points = dep.fit_points(pack=True)
     try:
-        book = dep.book
-        while book.by_set:
-            out = fit_lloyd(points, book, FAIR, FIT_ROUNDS, record=True, source=_source(dep, "convergence"))
-            for model_id, step, phi, *_search in out.trace:
-                # Round 0 of a later stretch is the last round of the one before.
-                if phi is not None and (step > 0 or model_id not in curves):
-                    curves.setdefault(model_id, []).append(phi if phi >= ZERO else 0.0)
-            improving = set()
-            for model_id in models_now(book).keys() & curves.keys():
-                curve = curves[model_id]
-                settled = settled_round(curve)
-                if settled is None:
-                    improving.add(model_id)
-                else:
-                    rows.append((model_id, settled, curve[0], curve[settled]))
-            book = sub_book(out.book, improving)
+        source = _source(dep, "convergence")
+        out = fit_lloyd(points, dep.book, FAIR, sys.maxsize, record=True, source=source, least_gain=LEAST_GAIN)
     finally:
         points.unpersist()
+    curves: dict[int, list[float]] = {}
+    for model_id, _step, phi, *_search in out.trace:
+        if phi is not None:
+            curves.setdefault(model_id, []).append(phi if phi >= ZERO else 0.0)
+    rows = []
+    for model_id, curve in curves.items():
+        last = settled_round(curve)
+        rows.append((model_id, last, curve[0], curve[last]))
     return spark.createDataFrame(
         rows, "center_set_id bigint, converged_round int, phi_start double, phi_converged double"
     )

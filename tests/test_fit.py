@@ -1,6 +1,7 @@
 """Multi-round fits against an independent NumPy implementation, and resuming."""
 
 import uuid
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from equimeans.operators.assign import assign_nearest, book_from_rows, long_stats, packed
 from equimeans.operators.cut_off import cut_offs
 from equimeans.plans import fit as fit_module
-from equimeans.plans.fit import FAIR, REACH_MARGIN, STANDARD, fit_lloyd, group_reach
+from equimeans.plans.fit import FAIR, REACH_MARGIN, STANDARD, fit_lloyd, group_reach, models_now
 
 
 def numpy_fit(points, labels, centres, rounds, rule, tol=1e-4):
@@ -311,3 +312,18 @@ def test_blocks_can_be_selected_by_a_column(spark):
     )
     assert early.keys() == early_blocks.keys()
     assert all(early_blocks[k] == pytest.approx(v, rel=1e-9, abs=1e-9) for k, v in early.items())
+
+
+def test_a_settled_model_leaves_the_passes(spark, monkeypatch):
+    passes = []
+
+    def counted(points, book, *rest, **named):
+        passes.append(set(models_now(book)))
+        return long_stats(points, book, *rest, **named)
+
+    monkeypatch.setattr(fit_module, "long_stats", counted)
+    out = fit_lloyd(_labelled_points(spark), _two_models(), FAIR, 200, record=True, least_gain=0.01)
+    for model_id in (1, 2):
+        phis = [r[2] for r in out.trace if r[0] == model_id]
+        assert sum(model_id in active for active in passes) == len(phis) < 200
+        assert phis[-1] >= 0.99 * phis[-2] and all(b < 0.99 * a for a, b in pairwise(phis[:-1]))
